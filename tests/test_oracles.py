@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reviewlab.plans import cleaning, stats
+from reviewlab.plans import ratings as rating_plans
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -61,3 +62,24 @@ def con(sf01):
 def test_matches_sql(spark, sf01, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf01), con, sql)
+
+
+RATING_CASES = {
+    "item_mean_model": (rating_plans.item_mean_model, rating_plans.ITEM_MEAN_MODEL_SQL),
+    "regression_metrics": (rating_plans.regression_metrics, rating_plans.REGRESSION_METRICS_SQL),
+    "bias_model": (rating_plans.bias_model, rating_plans.BIAS_MODEL_SQL),
+    "regularized_baseline": (rating_plans.regularized_baseline, rating_plans.REGULARIZED_BASELINE_SQL),
+    "resume_baseline_training": (rating_plans.resume_baseline_training, rating_plans.RESUME_BASELINE_TRAINING_SQL),
+    "grid_search": (rating_plans.grid_search, rating_plans.GRID_SEARCH_SQL),
+    "backoff_predictions": (rating_plans.backoff_predictions, rating_plans.BACKOFF_PREDICTIONS_SQL),
+    "score_pairs_from_snapshot": (rating_plans.score_pairs_from_snapshot, rating_plans.SCORE_PAIRS_FROM_SNAPSHOT_SQL),
+    "cold_user_override": (rating_plans.cold_user_override, rating_plans.COLD_USER_OVERRIDE_SQL),
+    "average_checkpoints": (rating_plans.average_checkpoints, rating_plans.AVERAGE_CHECKPOINTS_SQL),
+    "rating_ecdf": (rating_plans.rating_ecdf, rating_plans.RATING_ECDF_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RATING_CASES))
+def test_rating_jobs_match_sql(spark, sf01, con, name):
+    job, sql = RATING_CASES[name]
+    assert_same(job(spark, sf01), con, sql)
