@@ -6,6 +6,7 @@ import pytest
 
 from reviewlab.plans import cleaning, stats
 from reviewlab.plans import ratings as rating_plans
+from reviewlab.plans import recommend as rec_plans
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -83,3 +84,27 @@ RATING_CASES = {
 def test_rating_jobs_match_sql(spark, sf01, con, name):
     job, sql = RATING_CASES[name]
     assert_same(job(spark, sf01), con, sql)
+
+
+RECOMMEND_CASES = {
+    "popularity_recommender": (rec_plans.popularity_recommender, rec_plans.POPULARITY_RECOMMENDER_SQL),
+    "item_cosine": (rec_plans.item_cosine, rec_plans.ITEM_COSINE_SQL),
+    "item_pearson": (rec_plans.item_pearson, rec_plans.ITEM_PEARSON_SQL),
+    "recommend_items": (rec_plans.recommend_items, rec_plans.RECOMMEND_ITEMS_SQL),
+    "purchase_by_best_match": (rec_plans.purchase_by_best_match, rec_plans.PURCHASE_BY_BEST_MATCH_SQL),
+    "purchase_by_percentile": (rec_plans.purchase_by_percentile, rec_plans.PURCHASE_BY_PERCENTILE_SQL),
+    "purchase_by_rating": (rec_plans.purchase_by_rating, rec_plans.PURCHASE_BY_RATING_SQL),
+    "purchase_by_volume": (rec_plans.purchase_by_volume, rec_plans.PURCHASE_BY_VOLUME_SQL),
+    "known_pairs": (rec_plans.known_pairs, rec_plans.KNOWN_PAIRS_SQL),
+    "attach_codes": (rec_plans.attach_codes, rec_plans.ATTACH_CODES_SQL),
+    "backfill_codes": (rec_plans.backfill_codes, rec_plans.BACKFILL_CODES_SQL),
+    "attach_predictions": (rec_plans.attach_predictions, rec_plans.ATTACH_PREDICTIONS_SQL),
+    "task_view": (rec_plans.task_view, rec_plans.TASK_VIEW_SQL),
+    "one_hot_features": (rec_plans.one_hot_features, rec_plans.ONE_HOT_FEATURES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(RECOMMEND_CASES))
+def test_recommend_jobs_match_sql(spark, sf01, con, name):
+    job, sql = RECOMMEND_CASES[name]
+    assert_same(job(spark, sf01), con, sql)
