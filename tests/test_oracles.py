@@ -7,6 +7,7 @@ import pytest
 from reviewlab.plans import cleaning, stats
 from reviewlab.plans import ratings as rating_plans
 from reviewlab.plans import recommend as rec_plans
+from reviewlab.plans import text as text_plans
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -108,3 +109,22 @@ RECOMMEND_CASES = {
 def test_recommend_jobs_match_sql(spark, sf01, con, name):
     job, sql = RECOMMEND_CASES[name]
     assert_same(job(spark, sf01), con, sql)
+
+
+TEXT_CASES = {
+    "tokenize": (text_plans.tokenize, text_plans.TOKENIZE_SQL),
+    "remove_stopwords": (text_plans.remove_stopwords, text_plans.REMOVE_STOPWORDS_SQL),
+    "build_vocabulary": (text_plans.build_vocabulary, text_plans.BUILD_VOCABULARY_SQL),
+    "tfidf": (text_plans.tfidf, text_plans.TFIDF_SQL),
+    "term_id_sets": (text_plans.term_id_sets, text_plans.TERM_ID_SETS_SQL),
+    "encode_tokens": (text_plans.encode_tokens, text_plans.ENCODE_TOKENS_SQL),
+    "pad_sequences": (text_plans.pad_sequences, text_plans.PAD_SEQUENCES_SQL),
+    "sequence_length_stats": (text_plans.sequence_length_stats, text_plans.SEQUENCE_LENGTH_STATS_SQL),
+    "verbalize_metadata": (text_plans.verbalize_metadata, text_plans.VERBALIZE_METADATA_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TEXT_CASES))
+def test_text_jobs_match_sql(spark, sf01, con, name):
+    job, sql = TEXT_CASES[name]
+    assert_same(job(spark, sf01), con, sql)
