@@ -233,3 +233,23 @@ SELECT UserName, label_name, (dense_rank() OVER (ORDER BY label_name) - 1)::INT
 FROM (SELECT UserName, CASE label WHEN 0 THEN 'Negative' ELSE 'Positive' END AS label_name
       FROM ({COLLAPSE_SENTIMENT_SQL}) WHERE label IS NOT NULL)
 """
+
+
+PREPARE_REVIEWS_SQL = f"""
+WITH d AS ({DEDUPED_REVIEWS_SQL}),
+     s AS (SELECT itemID, count(*) AS n FROM d GROUP BY itemID),
+     m AS (SELECT itemID, count(*) OVER (ORDER BY n RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
+                  count(*) OVER () AS k FROM s),
+     q AS (SELECT itemID, CASE WHEN k = 1 THEN 9 ELSE least(9, floor(10 * (m - 1) / (k - 1)))::INT END AS qid FROM m)
+SELECT seq, reviewHash, reviewerID, itemID, rating, try_strptime(reviewTime, '%m %d, %Y')::DATE AS reviewTime,
+       unixReviewTime, summary, reviewText, helpful.nHelpful AS nHelpful, helpful.outOf AS outOf,
+       CASE WHEN helpful.outOf = 0 OR helpful.outOf IS NULL OR helpful.nHelpful IS NULL THEN NULL
+            ELSE helpful.nHelpful::DOUBLE / helpful.outOf END AS helpfulPerc,
+       length(summary)::INT AS summaryCharacterLength, length(reviewText)::INT AS reviewTextCharacterLength,
+       categories, categoryID,
+       coalesce(categories[1][1], '') AS parentCategory, coalesce(categories[1][2], '') AS cat1,
+       coalesce(categories[1][3], '') AS cat2, coalesce(categories[1][4], '') AS cat3,
+       coalesce(categories[1][-1], '') AS cat1_child, coalesce(categories[2][1], '') AS cat2_parent,
+       coalesce(categories[2][-1], '') AS cat2_child, qid
+FROM d LEFT JOIN q USING (itemID)
+"""
