@@ -251,3 +251,59 @@ def average_checkpoints(params: DataFrame, run_id: str, after: int) -> DataFrame
     b, v = biases.alias("b"), vectors.alias("v")
     same = (F.col("b.field") == F.col("v.field")) & F.col("b.entity").eqNullSafe(F.col("v.entity"))
     return b.join(v, same, "left").select("b.field", "b.entity", "b.bias", "v.factors", "b.n_snapshots")
+
+
+# ---------------------------------------------------------------- factor models
+
+def factor_names(prefix: str, rank: int) -> list[str]:
+    return [f"{prefix}{k}" for k in range(rank)]
+
+
+def factor_array(prefix: str, rank: int):
+    return F.array(*[F.col(c) for c in factor_names(prefix, rank)])
+
+
+def seeded_factors(df: DataFrame, key: str, prefix: str, rank: int, scale: float, seed: int) -> DataFrame:
+    """Small reproducible starting factors from a hash of (seed, key, k) in [-scale, scale]."""
+    cols = {
+        name: (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.lit(k)), F.lit(20001)).cast("double") / 10000.0 - 1.0) * scale
+        for k, name in enumerate(factor_names(prefix, rank))
+    }
+    return df.withColumns(cols)
+
+
+def fit_biased_mf(train: DataFrame, rank: int = 16, reg: float = 0.8, epochs: int = 25, seed: int = 1,
+                  baseline_epochs: int = 3) -> DataFrame:
+    """a + bu + bi + pu . qi in two stages: the shrunken baseline for the biases, then MLlib ALS
+    on the residuals for the factors. Returns the parameter table (field, id, bias, factors).
+
+    ALS needs 32-bit ids, so users and items get dense codes first; the codes are joined back
+    to the string ids for the output table."""
+    from pyspark.ml.recommendation import ALS
+    from reviewlab.operators.features import codes_for, factorize
+
+    spark = train.sparkSession
+    base = fit_regularized_baseline(train, baseline_epochs)
+    mu, users, items = base.parts()
+    codes = factorize(train)
+    resid = train.join(users, USER, "left").join(items, ITEM, "left").select(
+        USER, ITEM, (F.col(RATING) - F.lit(mu) - F.coalesce("_bu", F.lit(0.0)) - F.coalesce("_bi", F.lit(0.0))).alias("_res"))
+    resid = resid.join(codes_for(codes, USER, "_u"), USER).join(codes_for(codes, ITEM, "_i"), ITEM)
+    als = ALS(rank=rank, maxIter=epochs, regParam=reg, userCol="_u", itemCol="_i", ratingCol="_res",
+              nonnegative=False, implicitPrefs=False, seed=seed, coldStartStrategy="nan")
+    model = als.fit(resid.select(F.col("_u").cast("int"), F.col("_i").cast("int"), "_res"))
+    u_tab = codes_for(codes, USER, "_code").join(model.userFactors, F.col("_code") == F.col("id")).select(
+        F.col(USER).alias("id"), F.col("features").alias("factors"))
+    i_tab = codes_for(codes, ITEM, "_code").join(model.itemFactors, F.col("_code") == F.col("id")).select(
+        F.col(ITEM).alias("id"), F.col("features").alias("factors"))
+    glob = spark.createDataFrame([("global", None, float(mu))], "field string, id string, bias double").withColumn(
+        "factors", F.lit(None).cast("array<float>"))
+    u_all = users.select(F.col(USER).alias("id"), F.col("_bu").alias("bias")).join(u_tab, "id", "left")
+    i_all = items.select(F.col(ITEM).alias("id"), F.col("_bi").alias("bias")).join(i_tab, "id", "left")
+    return glob.unionByName(u_all.select(F.lit("user").alias("field"), "id", "bias", "factors")).unionByName(
+        i_all.select(F.lit("item").alias("field"), "id", "bias", "factors"))
+
+
+def score_with_table(pairs: DataFrame, table: DataFrame, lo: float | None = 1.0, hi: float | None = 5.0) -> DataFrame:
+    """``score_pairs`` over a (field, id, bias, factors) table."""
+    return score_pairs(pairs, table.withColumnRenamed("id", "entity"), lo=lo, hi=hi)

@@ -168,3 +168,9 @@ def balanced_pairs(
         pending = pending.join(picked.select(USER, "seq"), [USER, "seq"], "left_anti")
     negatives = found.select(USER, ITEM, "seq", F.lit(0).alias("purchased"))
     return positives.withColumn("purchased", F.lit(1)).unionByName(negatives)
+
+
+def drop_placeholder_dedupe(df: DataFrame) -> DataFrame:
+    """Deduplicated records without the placeholder (the usual starting point of a job)."""
+    from reviewlab.operators.cleaning import latest_reviews
+    return latest_reviews(df)
