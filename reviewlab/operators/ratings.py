@@ -307,3 +307,8 @@ def fit_biased_mf(train: DataFrame, rank: int = 16, reg: float = 0.8, epochs: in
 def score_with_table(pairs: DataFrame, table: DataFrame, lo: float | None = 1.0, hi: float | None = 5.0) -> DataFrame:
     """``score_pairs`` over a (field, id, bias, factors) table."""
     return score_pairs(pairs, table.withColumnRenamed("id", "entity"), lo=lo, hi=hi)
+
+
+def clip_predictions(df: DataFrame, score: str = "score", lo: float = 1.0, hi: float = 5.0, name: str = "clipped") -> DataFrame:
+    """Clamp scores into [lo, hi]; a NULL score stays NULL."""
+    return df.withColumn(name, clamp(score, lo, hi))
