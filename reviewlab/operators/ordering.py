@@ -1,13 +1,15 @@
-"""Global order statistics without a single-partition window.
+"""Global order statistics that scale past a single task.
 
-A window with no PARTITION BY runs in one task, which does not scale. These helpers
-range-partition the rows, freeze the partition assignment with a reliable checkpoint,
-number or sum rows within each partition, and add per-partition offsets. The offsets
-table has one row per partition, so broadcasting it is always safe.
+A window with no PARTITION BY runs in one task. These helpers measure their input first: up
+to ``SINGLE_TASK_ROWS`` rows that window is the cheapest plan; beyond it they range-partition
+the rows, freeze the partition assignment with a reliable checkpoint, number or sum rows
+within each partition, and add per-partition offsets. The offsets table has one row per
+partition, so broadcasting it is always safe.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,18 @@ from reviewlab.session import cut_lineage
 
 _PART, _MONO, _OFFSET = "_rl_part", "_rl_mono", "_rl_offset"
 
+# Up to this many rows a single ordered window is cheaper than range partitioning and a
+# checkpoint; the row count is measured on the persisted input before choosing.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def _small(df: DataFrame, limit: int | None) -> tuple[DataFrame, bool]:
+    limit = SINGLE_TASK_ROWS if limit is None else limit
+    if limit <= 0:
+        return df, False
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.count() <= limit
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -43,12 +57,16 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
     return cut_lineage(ranged)
 
 
-def with_position(df: DataFrame, order: list, name: str = "pos", partitions: int | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: list, name: str = "pos", partitions: int | None = None,
+                  single_task_rows: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (end it with a unique key) for positions to be reproducible.
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
+    df, small = _small(df, single_task_rows)
+    if small:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
     ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rl_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -62,10 +80,15 @@ def with_position(df: DataFrame, order: list, name: str = "pos", partitions: int
 
 
 def with_running_sum(
-    df: DataFrame, order: list, weight: str, name: str = "cum", partitions: int | None = None
+    df: DataFrame, order: list, weight: str, name: str = "cum", partitions: int | None = None,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows up to and including this one in ``order``."""
     order = [F.col(o) if isinstance(o, str) else o for o in order]
+    df, small = _small(df, single_task_rows)
+    if small:
+        upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(name, F.sum(weight).over(upto))
     ranged = _ranged(df, order, partitions)
     upto = Window.partitionBy(_PART).orderBy(_MONO).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_rl_local", F.sum(weight).over(upto))

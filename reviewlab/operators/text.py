@@ -4,6 +4,7 @@ and applied with joins, so nothing is collected to the driver."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,3 +93,81 @@ def tfidf(train: DataFrame, docs: DataFrame, key: str, tokens: str) -> DataFrame
     raw = term_counts(docs, key, tokens).join(idf, "term").withColumn("_raw", F.col("count") * F.col("_idf"))
     norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     return raw.join(norms, key).select(key, "term", (F.col("_raw") / F.col("_norm")).alias("weight"))
+
+
+def stem_dictionary(df: DataFrame, tokens: str) -> DataFrame:
+    """(token, stem) for every distinct token of the corpus: each distinct token is stemmed
+    once, in Arrow batches, however often it occurs."""
+    from reviewlab.functions.porter import stem
+
+    @F.pandas_udf("string")
+    def porter(words: pd.Series) -> pd.Series:
+        return words.map(stem)
+
+    distinct = df.select(F.explode(tokens).alias("token")).distinct()
+    return distinct.withColumn("stem", porter("token"))
+
+
+def apply_dictionary(df: DataFrame, key: str, tokens: str, dictionary: DataFrame, name: str = "stems") -> DataFrame:
+    """Replace every token by its dictionary entry, keeping text order and repeats."""
+    exploded = df.select(key, F.posexplode(tokens).alias("_p", "token"))
+    mapped = exploded.join(dictionary, "token", "left").groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("_p", F.coalesce("stem", "token").alias("_s")))).alias("_l"))
+    out = mapped.select(key, F.transform("_l", lambda x: x["_s"]).alias(name))
+    return df.select(key).join(out, key, "left").withColumn(name, F.coalesce(F.col(name), F.array().cast("array<string>")))
+
+
+# Punctuation split off as its own word: ASCII symbol ranges and every Unicode punctuation character.
+PUNCTUATION = r"[\p{P}\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]"
+
+
+def pre_tokenize(text_col) -> "F.Column":
+    """Lower-case, split on white space and split each punctuation character off as a word."""
+    from reviewlab.functions.text import whitespace_tokens
+    spaced = F.regexp_replace(F.lower(F.coalesce(text_col, F.lit(""))), f"({PUNCTUATION})", " $1 ")
+    return whitespace_tokens(spaced)
+
+
+def word_pieces(words: DataFrame, vocab: DataFrame, unk_id: int, max_chars: int = 100) -> DataFrame:
+    """(word, piece_ids) for distinct ``words``: greedy longest match from the left, pieces after
+    the first looked up with a '##' prefix; a word with an unmatched position, or longer than
+    ``max_chars``, becomes [unk_id].
+
+    Every substring of every distinct word is joined to the vocabulary (at most max_chars^2/2
+    per word), the longest piece per start is kept, and the left-to-right walk runs as an
+    ``aggregate`` over the word's positions.
+    """
+    w = words.select("word").distinct().withColumn("_len", F.char_length("word"))
+    short = w.filter(F.col("_len") <= max_chars)
+    spans = short.select("word", "_len", F.explode(F.sequence(F.lit(0), F.col("_len") - 1)).alias("_s")).select(
+        "word", "_len", "_s", F.explode(F.sequence(F.col("_s") + 1, F.col("_len"))).alias("_e"))
+    sub = F.substring("word", F.col("_s") + 1, F.col("_e") - F.col("_s"))
+    spans = spans.withColumn("piece", F.when(F.col("_s") == 0, sub).otherwise(F.concat(F.lit("##"), sub)))
+    hits = spans.join(vocab.select("piece", "piece_id"), "piece")
+    longest = hits.groupBy("word", "_len", "_s").agg(F.max_by(F.struct("_e", "piece_id"), "_e").alias("_m"))
+    maps = longest.groupBy("word", "_len").agg(F.map_from_entries(F.collect_list(F.struct("_s", "_m"))).alias("_map"))
+    start = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("ids"), F.lit(True).alias("ok"))
+
+    def step(acc, i):
+        hit = F.element_at(F.col("_map"), acc["pos"])
+        at = acc["ok"] & (acc["pos"] == i)
+        return F.when(~at, acc).when(hit.isNull(), F.struct(acc["pos"], acc["ids"], F.lit(False).alias("ok"))).otherwise(
+            F.struct(hit["_e"].alias("pos"), F.concat(acc["ids"], F.array(hit["piece_id"])).alias("ids"), F.lit(True).alias("ok")))
+
+    walked = maps.withColumn("_w", F.aggregate(F.sequence(F.lit(0), F.col("_len") - 1), start, step))
+    done = walked.select("word", F.when(F.col("_w.ok") & (F.col("_w.pos") == F.col("_len")), F.col("_w.ids"))
+                         .otherwise(F.array(F.lit(unk_id))).alias("piece_ids"))
+    unmatched = w.join(done, "word", "left_anti").select("word", F.array(F.lit(unk_id)).alias("piece_ids"))
+    return done.unionByName(unmatched)
+
+
+def encode_subwords(df: DataFrame, key: str, text_col: str, vocab: DataFrame, unk_piece: str = "[UNK]",
+                    max_chars: int = 100, name: str = "piece_ids") -> DataFrame:
+    """Word-piece ids of each text in order (no start or end markers)."""
+    unk_id = vocab.filter(F.col("piece") == unk_piece).select("piece_id").first()[0]
+    words = df.select(key, F.posexplode(pre_tokenize(F.col(text_col))).alias("_wp", "word"))
+    pieces = word_pieces(words, vocab, unk_id, max_chars)
+    flat = words.join(pieces, "word").select(key, "_wp", F.posexplode("piece_ids").alias("_pp", "_id"))
+    grouped = flat.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_wp", "_pp", "_id"))).alias("_l"))
+    out = grouped.select(key, F.transform("_l", lambda x: x["_id"]).alias(name))
+    return df.select(key).join(out, key, "left").withColumn(name, F.coalesce(F.col(name), F.array().cast("array<int>")))

@@ -123,24 +123,42 @@ def pair_scores(train: DataFrame, pairs: DataFrame, sims: DataFrame) -> DataFram
                       F.coalesce("seen", F.lit(False)).alias("seen"))
 
 
-def blended_decision(scored: DataFrame, weight: float, key: str = "seq") -> DataFrame:
-    """1 for pairs already reviewed, else for pairs whose blend ``weight * popularity rank +
-    (1 - weight) * similarity rank`` (average ranks over the pairs, scaled to 0..1) lies above
-    the median: half of the query pairs are purchases by construction of the task."""
+def rank_pairs(scored: DataFrame) -> DataFrame:
+    """Add ``_rp`` and ``_rs``: the average ranks of popularity and similarity over the pairs,
+    scaled to 0..1 (distributed ranks on the value histograms)."""
     from reviewlab.operators.ordering import average_rank
-    n = scored.count()
+    n = max(scored.count(), 1)
     ranked = average_rank(average_rank(scored, "pop", name="_rp"), "sim_score", name="_rs")
-    blend = ranked.withColumn("_b", (F.lit(weight) * F.col("_rp") + F.lit(1 - weight) * F.col("_rs")) / F.lit(max(n, 1)))
-    median = blend.agg(F.percentile_approx("_b", 0.5, 100000)).first()[0]
-    return blend.withColumn("prediction", (F.col("seen") | (F.col("_b") > F.lit(median))).cast("int")).drop("_rp", "_rs", "_b")
+    return ranked.withColumns({"_rp": F.col("_rp") / n, "_rs": F.col("_rs") / n})
+
+
+def blended_decision(ranked: DataFrame, weight: float, cut: float) -> DataFrame:
+    """1 for pairs already reviewed, else for pairs whose blend ``weight * popularity rank +
+    (1 - weight) * similarity rank`` (ranks scaled to 0..1 over the pairs) exceeds ``cut``."""
+    blend = F.lit(weight) * F.col("_rp") + F.lit(1 - weight) * F.col("_rs")
+    return ranked.withColumn("prediction", (F.col("seen") | (blend > F.lit(cut))).cast("int")).drop("_rp", "_rs")
 
 
 BLEND_WEIGHTS = (0.5, 0.6, 0.7, 0.8, 0.9)
+CUTS = tuple(round(0.05 * i, 2) for i in range(1, 20))
+
+
+def choose_blend(ranked: DataFrame, label: str = "purchased") -> list[tuple[float, float, float]]:
+    """Held-out accuracy of every (weight, cut) pair; one aggregate pass per weight."""
+    trials = []
+    for w in BLEND_WEIGHTS:
+        blend = F.lit(w) * F.col("_rp") + F.lit(1 - w) * F.col("_rs")
+        row = ranked.agg(*[
+            F.avg(((F.col("seen") | (blend > F.lit(c))).cast("int") == F.col(label)).cast("double")).alias(f"c{i}")
+            for i, c in enumerate(CUTS)]).first()
+        trials.extend((w, c, float(row[f"c{i}"])) for i, c in enumerate(CUTS))
+    return trials
 
 
 def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase (= reviewed) decisions for the purchase queries from item-cosine neighbourhood
-    scores blended with item popularity. The blend weight is chosen on balanced held-out pairs
+    scores blended with item popularity. The blend weight and the rank cut are chosen on
+    balanced held-out pairs
     (each user's last review against one never-reviewed item), whose accuracy is written to a
     metrics table next to the rule that says 1 for the 10% most-reviewed items."""
     reviews = latest_train_reviews(spark, data_dir)
@@ -148,20 +166,18 @@ def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = features.codes_for(features.factorize(reviews), ITEM, "code")
     check = splits.balanced_pairs(reviews, codes)
     held_train = splits.leave_last_out(reviews).filter(F.col("split") == "train").cache()
-    judged = pair_scores(held_train, check, rec.item_cosine(held_train)).cache()
-    trials = []
-    for w in BLEND_WEIGHTS:
-        acc = blended_decision(judged, w).agg(F.avg((F.col("prediction") == F.col("purchased")).cast("double"))).first()[0]
-        trials.append((w, float(acc)))
-    weight = max(trials, key=lambda t: (t[1], -t[0]))[0]
+    judged = rank_pairs(pair_scores(held_train, check, rec.item_cosine(held_train))).cache()
+    trials = choose_blend(judged)
+    weight, cut, _ = max(trials, key=lambda t: (t[2], -abs(t[1] - 0.5), -t[0]))
     n_items = held_train.select(ITEM).distinct().count()
     top = rec.item_popularity(held_train).filter(F.col("rank_pos") < max(1, int(0.1 * n_items))).select(ITEM, F.lit(1).alias("_top"))
     popular = judged.join(top, ITEM, "left").agg(
         F.avg((F.coalesce("_top", F.lit(0)) == F.col("purchased")).cast("double"))).first()[0]
-    spark.createDataFrame([(w, a, w == weight, float(popular)) for w, a in trials],
-                          "weight double, accuracy double, chosen boolean, popular_10pct_accuracy double").write.parquet(f"{out}/metrics")
+    spark.createDataFrame([(w, c, a, (w, c) == (weight, cut), float(popular)) for w, c, a in trials],
+                          "weight double, cut double, accuracy double, chosen boolean, popular_10pct_accuracy double"
+                          ).write.parquet(f"{out}/metrics")
     pairs = query_pairs(spark, data_dir, "purchase_queries")
-    decided = blended_decision(pair_scores(reviews, pairs, rec.item_cosine(reviews)), weight).select(
+    decided = blended_decision(rank_pairs(pair_scores(reviews, pairs, rec.item_cosine(reviews))), weight, cut).select(
         "seq", F.concat(F.col(USER), F.lit("-"), F.col(ITEM)).alias("pair_key"), "prediction")
     write_pair_predictions(decided, f"{out}/submission")
     return decided

@@ -320,3 +320,40 @@ WITH t AS ({TASK_VIEW_SQL}), n AS (SELECT max(uid) + 1 AS nu, max(pid) + 1 AS np
 SELECT reviewHash, [uid::INT, (pid + (SELECT nu FROM n))::INT] AS active,
        ((SELECT nu FROM n) + (SELECT np FROM n))::INT AS size, rating AS label FROM t
 """
+
+
+def rating_task_dataset() -> "TaskDataset":
+    """The rating task as a ``TaskDataset``: deduplicated reviews with training codes, features
+    [uid, n_users + pid] and the star rating as label; query pairs resolve to the same codes
+    (NULL for an unseen side)."""
+    from reviewlab.operators.dataset import TaskDataset
+
+    def preprocess(df: DataFrame) -> DataFrame:
+        latest = cleaning.latest_reviews(df)
+        codes = features.factorize(latest)
+        n_users = features.field_sizes(codes).get(USER, 0)
+        coded = features.add_codes(latest, codes, {USER: "uid", ITEM: "pid"})
+        return coded.withColumn("_n_users", F.lit(n_users).cast("long"))
+
+    def feats(df: DataFrame):
+        return F.array(F.col("uid"), F.col("pid") + F.col("_n_users"))
+
+    def resolve(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
+        users = prepared.select(USER, "uid", "_n_users").distinct()
+        items = prepared.select(ITEM, "pid").distinct()
+        n_users = users.select("_n_users").first()
+        out = pairs.join(users.drop("_n_users"), USER, "left").join(items, ITEM, "left")
+        return out.withColumn("_n_users", F.lit(n_users[0] if n_users else 0).cast("long"))
+
+    return TaskDataset(features=feats, label=lambda df: F.col("rating"), preprocess=preprocess, resolve=resolve)
+
+
+def task_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating-task rows (reviewHash, features, label) built through the extension surface."""
+    return rating_task_dataset().build(train_reviews(spark, data_dir))
+
+
+TASK_DATASET_SQL = f"""
+WITH t AS ({TASK_VIEW_SQL}), n AS (SELECT max(uid) + 1 AS nu FROM t)
+SELECT reviewHash, [uid, pid + (SELECT nu FROM n)] AS features, rating AS label FROM t
+"""

@@ -183,3 +183,22 @@ SELECT seq, reviewerID,
        || ' days ago ' || coalesce(summary, '') || ' ' || coalesce(reviewText, '') AS text
 FROM unlabelled_reviews
 """
+
+
+def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-to-stem dictionary of every whitespace token of the reviews, and the stemmed
+    token lists per review written with it."""
+    from reviewlab.session import new_output_dir
+    reviews = text.tokenize(_review_text(train_reviews(spark, data_dir)), "text", "whitespace")
+    dictionary = text.stem_dictionary(reviews, "tokens")
+    out = new_output_dir(spark, "stem_corpus")
+    dictionary.write.parquet(f"{out}/dictionary")
+    dictionary = spark.read.parquet(f"{out}/dictionary")
+    text.apply_dictionary(reviews, "seq", "tokens", dictionary).write.parquet(f"{out}/stemmed")
+    return dictionary
+
+
+def encode_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-piece ids of every unlabelled review text against the given vocabulary."""
+    reviews = _review_text(read_table(spark, data_dir, "unlabelled_reviews"))
+    return text.encode_subwords(reviews, "seq", "text", read_table(spark, data_dir, "subword_vocab"))
