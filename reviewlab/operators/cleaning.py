@@ -35,8 +35,15 @@ def drop_placeholder(df: DataFrame, key: str = KEY, sentinel: str = PLACEHOLDER)
     return df.filter(~F.col(key).eqNullSafe(sentinel))
 
 
-def latest_reviews(df: DataFrame, key: str = KEY, order: str = ORDER) -> DataFrame:
-    """The review set most jobs start from: deduplicated, placeholder removed."""
+def latest_reviews(df: DataFrame, key: str = KEY, order: str = ORDER, columns=None) -> DataFrame:
+    """The review set most jobs start from: deduplicated, placeholder removed.
+
+    ``columns`` names the fields a job needs; projecting them before the deduplication keeps
+    the Parquet scan narrow (the winning record travels as one struct, which the optimizer
+    cannot prune afterwards).
+    """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([order, key, *columns]))
     return drop_placeholder(dedupe_reviews(df, key, order), key)
 
 

@@ -13,9 +13,14 @@ def train_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_reviews")
 
 
-def latest_train_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """train_reviews with one record per reviewHash (last wins, at the first position), no placeholder."""
-    return latest_reviews(train_reviews(spark, data_dir))
+# The fields of the review table most jobs use.
+INTERACTION_COLUMNS = ["reviewerID", "itemID", "rating", "unixReviewTime"]
+
+
+def latest_train_reviews(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """train_reviews with one record per reviewHash (last wins, at the first position), no
+    placeholder; only ``columns`` (plus seq and reviewHash) when given."""
+    return latest_reviews(train_reviews(spark, data_dir), columns=columns)
 
 
 def query_pairs(spark: SparkSession, data_dir: str, table: str = "rating_queries") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewlab.functions.columns import clamp
 from reviewlab.operators import cleaning, factorization, features, ratings, recommend as rec, splits
 from reviewlab.operators.evaluate import regression_metrics
-from reviewlab.plans.common import latest_train_reviews, query_pairs, train_reviews
+from reviewlab.plans.common import INTERACTION_COLUMNS, latest_train_reviews, query_pairs, train_reviews
 from reviewlab.plans.ratings import split_last_out
 from reviewlab.session import new_output_dir
 from reviewlab.sources.files import write_pair_predictions
@@ -84,7 +84,7 @@ def rating_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all but each user's last review, record validation MSE per epoch, save the
     parameters, score every rating query (unseen users or items fall back to the biases that
     exist, then the global mean) and write the submission in query order."""
-    reviews = latest_train_reviews(spark, data_dir)
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     split = splits.leave_last_out(reviews).cache()
     train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
     out = new_output_dir(spark, "rating_prediction_job")
@@ -161,7 +161,7 @@ def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     balanced held-out pairs
     (each user's last review against one never-reviewed item), whose accuracy is written to a
     metrics table next to the rule that says 1 for the 10% most-reviewed items."""
-    reviews = latest_train_reviews(spark, data_dir)
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     out = new_output_dir(spark, "purchase_prediction_job")
     codes = features.codes_for(features.factorize(reviews), ITEM, "code")
     check = splits.balanced_pairs(reviews, codes)

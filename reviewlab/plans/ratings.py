@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.operators import ratings, splits
 from reviewlab.operators.ranking import ecdf
-from reviewlab.plans.common import LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs
+from reviewlab.plans.common import INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs
 from reviewlab.session import new_output_dir, shared_dir
 from reviewlab.sources.files import write_pair_predictions
 from reviewlab.sources.tables import read_table
@@ -24,7 +24,7 @@ FROM ({LATEST_REVIEWS_SQL})
 
 
 def split_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.leave_last_out(latest_train_reviews(spark, data_dir))
+    return splits.leave_last_out(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 def item_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ FROM p GROUP BY split
 
 
 def bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.fit_bias_model(latest_train_reviews(spark, data_dir), sweeps=10).params
+    return ratings.fit_bias_model(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), sweeps=10).params
 
 
 def _bias_sweeps_sql(sweeps: int) -> str:
@@ -82,7 +82,7 @@ BIAS_MODEL_SQL = _bias_sweeps_sql(10)
 
 
 def regularized_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.fit_regularized_baseline(latest_train_reviews(spark, data_dir), 3, 15, 10).params
+    return ratings.fit_regularized_baseline(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), 3, 15, 10).params
 
 
 def baseline_sweeps_sql(source: str, epochs: int, reg_user: float, reg_item: float) -> str:
@@ -109,7 +109,7 @@ def resume_baseline_training(spark: SparkSession, data_dir: str) -> DataFrame:
     epochs, reg_user, reg_item = 20, 15, 10
     tag = hashlib.md5(f"{data_dir}|{epochs}|{reg_user}|{reg_item}".encode()).hexdigest()[:16]
     folder = f"{shared_dir(spark)}/reviewlab/resume_baseline_training/{tag}"
-    return ratings.fit_regularized_baseline_resumable(latest_train_reviews(spark, data_dir), folder, epochs, reg_user, reg_item)
+    return ratings.fit_regularized_baseline_resumable(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), folder, epochs, reg_user, reg_item)
 
 
 RESUME_BASELINE_TRAINING_SQL = baseline_sweeps_sql(LATEST_REVIEWS_SQL, 20, 15, 10) + """
@@ -151,7 +151,7 @@ GRID_SEARCH_SQL = _grid_sql()
 
 
 def backoff_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = ratings.backoff_predictions(query_pairs(spark, data_dir), latest_train_reviews(spark, data_dir))
+    out = ratings.backoff_predictions(query_pairs(spark, data_dir), latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
     return out.select("seq", "prediction", "source")
 
 
@@ -198,7 +198,7 @@ SCORE_PAIRS_FROM_SNAPSHOT_SQL = f"SELECT seq, pair_key, prediction FROM ({SNAPSH
 
 def cold_user_override(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = snapshot_scores(spark, data_dir).withColumnRenamed("prediction", "score")
-    out = ratings.cold_user_override(scored, latest_train_reviews(spark, data_dir))
+    out = ratings.cold_user_override(scored, latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
     return out.select("seq", "score", "prediction", "overridden")
 
 
@@ -230,7 +230,7 @@ SELECT b.field, b.entity, b.bias, f.factors, b.n_snapshots FROM b LEFT JOIN f
 
 def rating_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative distributions of actual training ratings and of snapshot predictions."""
-    actual = latest_train_reviews(spark, data_dir).select(F.lit("actual").alias("set"), F.col("rating").alias("value"))
+    actual = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS).select(F.lit("actual").alias("set"), F.col("rating").alias("value"))
     predicted = snapshot_scores(spark, data_dir).select(F.lit("predicted").alias("set"), F.col("prediction").alias("value"))
     return ecdf(actual.unionByName(predicted), "value", "set")
 

@@ -10,7 +10,7 @@ from reviewlab.operators import cleaning, features, ratings, recommend as rec, s
 from reviewlab.operators.evaluate import precision_recall_at
 from reviewlab.operators.ordering import with_running_sum
 from reviewlab.plans.common import (
-    LATEST_REVIEWS_SQL, PURCHASE_PAIRS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
+    INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, PURCHASE_PAIRS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
 )
 from reviewlab.plans.stats import SHUFFLED_HOLDOUT_SQL
 
@@ -23,7 +23,7 @@ def all_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.popularity_recommender(latest_train_reviews(spark, data_dir), k=10)
+    return rec.popularity_recommender(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), k=10)
 
 
 POPULARITY_RECOMMENDER_SQL = f"""
@@ -51,13 +51,13 @@ FROM c JOIN n na ON na.itemID = c.itemID JOIN n nb ON nb.itemID = c.neighbourID
 
 ITEM_COSINE_SQL = f"""
 SELECT itemID, neighbourID, sim, common_users FROM (
-  SELECT *, row_number() OVER (PARTITION BY itemID ORDER BY sim DESC, neighbourID) AS r FROM ({COSINE_PAIRS_SQL}) WHERE sim > 0.001)
+  SELECT *, row_number() OVER (PARTITION BY itemID ORDER BY round(sim, 12) DESC, neighbourID) AS r FROM ({COSINE_PAIRS_SQL}) WHERE sim > 0.001)
 WHERE r <= 64
 """
 
 
 def item_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.item_pearson(latest_train_reviews(spark, data_dir))
+    return rec.item_pearson(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 ITEM_PEARSON_SQL = f"""
@@ -68,7 +68,7 @@ WITH p AS (SELECT reviewerID, itemID, avg(rating) AS r FROM ({LATEST_REVIEWS_SQL
            FROM c a JOIN c b ON a.reviewerID = b.reviewerID AND a.itemID <> b.itemID GROUP BY ALL)
 SELECT itemID, neighbourID, sim FROM (
   SELECT itemID, neighbourID, num / sqrt(da * db) AS sim,
-         row_number() OVER (PARTITION BY itemID ORDER BY num / sqrt(da * db) DESC, neighbourID) AS r
+         row_number() OVER (PARTITION BY itemID ORDER BY round(num / sqrt(da * db), 12) DESC, neighbourID) AS r
   FROM s WHERE da * db > 0 AND num / sqrt(da * db) > 0.001)
 WHERE r <= 64
 """
@@ -87,7 +87,7 @@ WITH e AS (SELECT DISTINCT reviewerID, itemID FROM train_reviews WHERE reviewHas
            FROM e JOIN sims s USING (itemID) JOIN nu USING (reviewerID)
            WHERE NOT EXISTS (SELECT 1 FROM e x WHERE x.reviewerID = e.reviewerID AND x.itemID = s.neighbourID)
            GROUP BY e.reviewerID, s.neighbourID),
-     r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reviewerID ORDER BY score DESC, itemID)::INT AS pos FROM c)
+     r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reviewerID ORDER BY round(score, 12) DESC, itemID)::INT AS pos FROM c)
            WHERE pos <= 50),
      pop AS (SELECT itemID, count(*)::DOUBLE AS score FROM e GROUP BY itemID),
      cold AS (SELECT DISTINCT reviewerID FROM e WHERE reviewerID NOT IN (SELECT reviewerID FROM r)),
@@ -145,7 +145,7 @@ def purchase_by_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for items in the top fifth by review count with at least five reviews."""
-    pct = stats.item_percentiles(stats.item_stats(latest_train_reviews(spark, data_dir)))
+    pct = stats.item_percentiles(stats.item_stats(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)))
     pairs = _purchase_pairs(spark, data_dir)
     hit = (F.col("count_pct") >= 0.8) & (F.col("n_ratings") >= 5)
     return pairs.join(pct.select(ITEM, "count_pct", "n_ratings"), ITEM, "left").select(
@@ -163,7 +163,7 @@ SELECT seq, pair_key, coalesce(pct >= 0.8 AND n >= 5, false)::INT AS prediction
 def purchase_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 when the backoff rating prediction reaches 3.5."""
     pairs = query_pairs(spark, data_dir, "purchase_queries")
-    scored = ratings.backoff_predictions(pairs, latest_train_reviews(spark, data_dir))
+    scored = ratings.backoff_predictions(pairs, latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
     return scored.select("seq", F.col("prediction").alias("score"), (F.col("prediction") >= 3.5).cast("int").alias("prediction"))
 
 
@@ -180,7 +180,7 @@ SELECT seq, score, (score >= 3.5)::INT AS prediction FROM s
 
 def purchase_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for items that, taken by falling review count, cover the first half of all reviews."""
-    counts = latest_train_reviews(spark, data_dir).groupBy(ITEM).agg(F.count(F.lit(1)).alias("_n"))
+    counts = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS).groupBy(ITEM).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     cum = with_running_sum(counts, [F.col("_n").desc(), F.col(ITEM)], "_n", "_cum")
     top = cum.filter((F.col("_cum") - F.col("_n")) < 0.5 * total).select(ITEM, F.lit(1).alias("_top"))
@@ -200,7 +200,7 @@ SELECT seq, pair_key, coalesce(coalesce(before, 0) < 0.5 * total, false)::INT AS
 def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at 1, 5 and 10 of the popularity and cosine recommenders, fitted
     on an 80% seeded split and judged on the held-out 20%."""
-    split = splits.holdout_split(latest_train_reviews(spark, data_dir), 0.2, shuffle=True, seed=1).cache()
+    split = splits.holdout_split(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), 0.2, shuffle=True, seed=1).cache()
     train = split.filter(F.col("split") == "train")
     held = split.filter(F.col("split") == "holdout").select(USER, ITEM)
     users = held.select(USER).distinct()
@@ -212,7 +212,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out purchased pairs plus one never-reviewed item per pair, labelled 1 and 0."""
-    reviews = latest_train_reviews(spark, data_dir)
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     codes = features.codes_for(features.factorize(reviews), ITEM, "code")
     return splits.balanced_pairs(reviews, codes)
 
@@ -233,7 +233,7 @@ FROM q
 
 
 def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.factorize(latest_train_reviews(spark, data_dir))
+    return features.factorize(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 def attach_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ BACKFILL_CODES_SQL = f"SELECT seq, uid_raw AS uid, pid_raw AS pid, uid AS uid_fi
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating query gets the mean training rating of its exact pair, else the global mean."""
-    reviews = latest_train_reviews(spark, data_dir)
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     scores = reviews.groupBy(USER, ITEM).agg(F.avg("rating").alias("score"))
     default = reviews.agg(F.avg("rating")).first()[0]
     out = features.attach_predictions(query_pairs(spark, data_dir), scores, default=default)
@@ -278,7 +278,7 @@ FROM ({RATING_PAIRS_SQL}) LEFT JOIN s USING (reviewerID, itemID)
 
 
 def task_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = latest_train_reviews(spark, data_dir)
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     coded = features.add_codes(reviews, features.factorize(reviews), {USER: "uid", ITEM: "pid"})
     return features.task_view(coded, "rating")
 
@@ -306,7 +306,7 @@ def field_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = latest_train_reviews(spark, data_dir)
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     codes = features.factorize(reviews)
     sizes = features.field_sizes(codes)
     coded = features.add_codes(reviews, codes, {USER: "uid", ITEM: "pid"})

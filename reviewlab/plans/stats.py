@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from reviewlab.operators import cleaning, ranking, splits, stats
 from reviewlab.operators.features import factorize as factorize_codes
 from reviewlab.plans.common import (
-    DEDUPED_REVIEWS_SQL, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
+    INTERACTION_COLUMNS, DEDUPED_REVIEWS_SQL, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
 )
 
 
 def item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.item_stats(latest_train_reviews(spark, data_dir))
+    return stats.item_stats(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 ITEM_STATS_SQL = f"""
@@ -22,7 +22,7 @@ SELECT itemID, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ({LATEST_R
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.user_activity(latest_train_reviews(spark, data_dir))
+    return stats.user_activity(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 USER_ACTIVITY_SQL = f"""
@@ -32,7 +32,7 @@ FROM ({LATEST_REVIEWS_SQL}) GROUP BY reviewerID
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.dataset_summary(latest_train_reviews(spark, data_dir))
+    return stats.dataset_summary(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 DATASET_SUMMARY_SQL = f"""
@@ -64,7 +64,7 @@ def approx_field_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.class_distribution(latest_train_reviews(spark, data_dir))
+    return stats.class_distribution(latest_train_reviews(spark, data_dir, ["categoryID"]))
 
 
 CLASS_DISTRIBUTION_SQL = f"""
@@ -84,7 +84,7 @@ WHERE reviewHash IS DISTINCT FROM 'R0' GROUP BY reviewerID, itemID
 
 
 def normalize_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.normalize_interactions(latest_train_reviews(spark, data_dir))
+    return stats.normalize_interactions(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 NORMALIZE_INTERACTIONS_SQL = f"""
@@ -95,7 +95,7 @@ SELECT reviewerID, itemID, (m - lo) / (hi - lo) AS scaled FROM p JOIN b USING (i
 
 
 def interaction_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.interaction_histories(latest_train_reviews(spark, data_dir))
+    return stats.interaction_histories(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 INTERACTION_HISTORIES_SQL = f"""
@@ -107,7 +107,7 @@ SELECT 'item', itemID, list({{'other': reviewerID, 'rating': rating}} ORDER BY s
 
 
 def item_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = stats.item_percentiles(stats.item_stats(latest_train_reviews(spark, data_dir)))
+    out = stats.item_percentiles(stats.item_stats(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)))
     return out.select("itemID", "n_ratings", "count_pct", "mean_pct")
 
 
@@ -134,7 +134,7 @@ SELECT itemID, n_ratings, CASE WHEN n = 1 THEN 9 ELSE least(9, floor(10 * (m - 1
 
 
 def recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = ranking.recency_rank(latest_train_reviews(spark, data_dir))
+    out = ranking.recency_rank(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
     return out.select("reviewHash", "reviewerID", "unixReviewTime", "rank")
 
 
@@ -146,7 +146,7 @@ FROM ({LATEST_REVIEWS_SQL}) WINDOW w AS (PARTITION BY reviewerID ORDER BY unixRe
 
 
 def most_helpful_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = cleaning.helpful_ratio(latest_train_reviews(spark, data_dir), name="score")
+    reviews = cleaning.helpful_ratio(latest_train_reviews(spark, data_dir, ["reviewerID", "helpful"]), name="score")
     return ranking.best_per_key(reviews, "reviewerID", "score").select("reviewHash", "reviewerID", "score")
 
 
@@ -162,7 +162,7 @@ WHERE score IS NULL OR (score = top AND n_top = 1)
 
 
 def top_rated_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.top_rated_per_user(latest_train_reviews(spark, data_dir), 10)
+    return ranking.top_rated_per_user(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), 10)
 
 
 TOP_RATED_PER_USER_SQL = f"""
@@ -175,7 +175,7 @@ WHERE pos <= 10
 
 
 def factorize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factorize_codes(latest_train_reviews(spark, data_dir))
+    return factorize_codes(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS))
 
 
 FACTORIZE_SQL = f"""
@@ -200,7 +200,7 @@ SAMPLE_USERS_SQL = f"SELECT seq, reviewerID FROM train_reviews WHERE {hash_sql('
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = splits.holdout_split(latest_train_reviews(spark, data_dir), 0.1, shuffle=False, seed=1)
+    out = splits.holdout_split(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), 0.1, shuffle=False, seed=1)
     return out.select("reviewHash", "seq", "split")
 
 
@@ -211,7 +211,7 @@ FROM ({LATEST_REVIEWS_SQL})
 
 
 def holdout_split_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = splits.holdout_split(latest_train_reviews(spark, data_dir), 0.1, shuffle=True, seed=1)
+    out = splits.holdout_split(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), 0.1, shuffle=True, seed=1)
     return out.select("reviewHash", "seq", "split")
 
 
@@ -223,7 +223,7 @@ FROM ({LATEST_REVIEWS_SQL})
 
 
 def leave_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.leave_last_out(latest_train_reviews(spark, data_dir)).select("reviewHash", "reviewerID", "seq", "split")
+    return splits.leave_last_out(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)).select("reviewHash", "reviewerID", "seq", "split")
 
 
 LEAVE_LAST_OUT_SQL = f"""
@@ -235,14 +235,14 @@ FROM ({LATEST_REVIEWS_SQL})
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.temporal_split(latest_train_reviews(spark, data_dir)).select("reviewHash", "rank", "split")
+    return splits.temporal_split(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)).select("reviewHash", "rank", "split")
 
 
 TEMPORAL_SPLIT_SQL = f"SELECT reviewHash, rank, CASE WHEN rank < 2 THEN 'test' ELSE 'train' END AS split FROM ({RECENCY_RANK_SQL})"
 
 
 def temporal_split_three(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.temporal_split_three(latest_train_reviews(spark, data_dir), "test").select("reviewHash", "rank", "split")
+    return splits.temporal_split_three(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), "test").select("reviewHash", "rank", "split")
 
 
 TEMPORAL_SPLIT_THREE_SQL = f"""
@@ -253,7 +253,7 @@ FROM ({RECENCY_RANK_SQL})
 
 
 def oversample_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = splits.oversample(latest_train_reviews(spark, data_dir), "categoryID", (2, 3, 4), 11000, 1)
+    out = splits.oversample(latest_train_reviews(spark, data_dir, ["categoryID"]), "categoryID", (2, 3, 4), 11000, 1)
     return out.select("reviewHash", "categoryID", F.col("copy").cast("int"))
 
 
@@ -266,7 +266,7 @@ SELECT reviewHash, categoryID, copy::INT AS copy FROM l JOIN c USING (categoryID
 
 
 def cap_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.cap_classes(latest_train_reviews(spark, data_dir), {0: 40000, 1: 11000}).select("reviewHash", "categoryID")
+    return splits.cap_classes(latest_train_reviews(spark, data_dir, ["categoryID"]), {0: 40000, 1: 11000}).select("reviewHash", "categoryID")
 
 
 CAP_CLASSES_SQL = f"""
@@ -278,7 +278,7 @@ WHERE (categoryID = 0 AND r <= 40000) OR (categoryID = 1 AND r <= 11000) OR cate
 
 
 def balance_to_smallest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.balance_to_smallest(latest_train_reviews(spark, data_dir)).select("reviewHash", "categoryID")
+    return splits.balance_to_smallest(latest_train_reviews(spark, data_dir, ["categoryID"])).select("reviewHash", "categoryID")
 
 
 BALANCE_TO_SMALLEST_SQL = f"""
@@ -290,7 +290,7 @@ WHERE r <= (SELECT min(n) FROM (SELECT count(*) AS n FROM ({LATEST_REVIEWS_SQL})
 
 
 def rebalance_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = splits.rebalance(latest_train_reviews(spark, data_dir))
+    out = splits.rebalance(latest_train_reviews(spark, data_dir, ["categoryID"]))
     return out.select("reviewHash", "categoryID", "split", F.col("copy").cast("int"))
 
 

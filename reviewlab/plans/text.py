@@ -62,7 +62,7 @@ FROM train_reviews
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = text.tokenize(_review_text(latest_train_reviews(spark, data_dir)), "text", "basic")
+    reviews = text.tokenize(_review_text(latest_train_reviews(spark, data_dir, ["summary", "reviewText"])), "text", "basic")
     return text.build_vocabulary(reviews, "tokens")
 
 
@@ -95,7 +95,7 @@ SELECT UserName, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY UserName)) A
 
 def term_id_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct ids of each review's word tokens; ids from 1 over the sorted vocabulary."""
-    reviews = text.tokenize(_review_text(latest_train_reviews(spark, data_dir)), "text", "word")
+    reviews = text.tokenize(_review_text(latest_train_reviews(spark, data_dir, ["summary", "reviewText"])), "text", "word")
     vocab = text.sorted_vocabulary(reviews, "tokens", 1)
     return text.term_id_sets(reviews, "reviewHash", "tokens", vocab)
 
@@ -145,7 +145,7 @@ FROM w
 
 
 def sequence_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = text.tokenize(_review_text(latest_train_reviews(spark, data_dir)), "text", "whitespace")
+    reviews = text.tokenize(_review_text(latest_train_reviews(spark, data_dir, ["summary", "reviewText"])), "text", "whitespace")
     n = F.size("tokens")
     return reviews.agg(F.max(n).cast("int").alias("max_len"), F.count(F.when(n > 512, 1)).alias("n_over_512"),
                        F.count(F.lit(1)).alias("n_docs"))
