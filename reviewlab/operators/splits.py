@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewlab.functions.columns import hash_fraction_below, seeded_hash
 from reviewlab.operators.ordering import with_position
 from reviewlab.operators.ranking import recency_rank
+from reviewlab.session import cut_lineage
 
 USER, ITEM, KEY = "reviewerID", "itemID", "reviewHash"
 
@@ -165,9 +166,10 @@ def balanced_pairs(
         cand = cand.join(item_codes, "code").join(history, [USER, ITEM], "left_anti")
         picked = cand.groupBy(USER, "seq").agg(F.min_by(ITEM, "_try").alias(ITEM))
         found = picked if found is None else found.unionByName(picked)
-        pending = pending.join(picked.select(USER, "seq"), [USER, "seq"], "left_anti")
+        pending = cut_lineage(pending.join(picked.select(USER, "seq"), [USER, "seq"], "left_anti"))
     negatives = found.select(USER, ITEM, "seq", F.lit(0).alias("purchased"))
-    return positives.withColumn("purchased", F.lit(1)).unionByName(negatives)
+    # The rounds build a long plan; materialize the result so later steps start from a table.
+    return cut_lineage(positives.withColumn("purchased", F.lit(1)).unionByName(negatives))
 
 
 def drop_placeholder_dedupe(df: DataFrame) -> DataFrame:

@@ -127,8 +127,10 @@ def rank_pairs(scored: DataFrame) -> DataFrame:
     """Add ``_rp`` and ``_rs``: the average ranks of popularity and similarity over the pairs,
     scaled to 0..1 (distributed ranks on the value histograms)."""
     from reviewlab.operators.ordering import average_rank
+    from reviewlab.session import cut_lineage
+    scored = cut_lineage(scored)
     n = max(scored.count(), 1)
-    ranked = average_rank(average_rank(scored, "pop", name="_rp"), "sim_score", name="_rs")
+    ranked = cut_lineage(average_rank(cut_lineage(average_rank(scored, "pop", name="_rp")), "sim_score", name="_rs"))
     return ranked.withColumns({"_rp": F.col("_rp") / n, "_rs": F.col("_rs") / n})
 
 
