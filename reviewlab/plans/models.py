@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.functions.columns import clamp
-from reviewlab.operators import cleaning, factorization, features, ratings, recommend as rec, splits
+from reviewlab.operators import cleaning, deep_fm as dfm, factorization, features, ratings, recommend as rec, splits
 from reviewlab.operators.evaluate import regression_metrics
 from reviewlab.plans.common import INTERACTION_COLUMNS, latest_train_reviews, query_pairs, train_reviews
 from reviewlab.plans.ratings import split_last_out
@@ -80,6 +80,39 @@ def fm_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("reviewHash", "rating", "prediction")
 
 
+DEEP_FM_FIELDS = ["reviewerID", "itemID", "categoryID"]
+
+
+def deep_fm(spark: SparkSession, data_dir: str, epochs: int = 6) -> DataFrame:
+    """Compressed-interaction deep factorization model (linear part, cross network of two
+    16-channel layers, MLP of 64 and 64 units with dropout 0.2) over user, item and category
+    embeddings of width 16, trained data-parallel on all but each user's last review and
+    scored, unclamped, on the held-out last reviews with the epoch of lowest validation MSE
+    (the model overfits these small tables after a few epochs). The parameters and the
+    training and validation MSE are written after every epoch."""
+    reviews = latest_train_reviews(spark, data_dir, [*DEEP_FM_FIELDS, "rating"])
+    split = splits.leave_last_out(reviews).cache()
+    train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
+    out = new_output_dir(spark, "deep_fm")
+    arch = dfm.Architecture(len(DEEP_FM_FIELDS), 16, mlp_dims=(64, 64), cross_sizes=(16, 16), dropout=0.2)
+    history, best = [], {}
+
+    def after_epoch(epoch, model, train_mse):
+        codes, dense = model.parameters()
+        codes.write.parquet(f"{out}/parameters/epoch={epoch}/codes")
+        dense.write.parquet(f"{out}/parameters/epoch={epoch}/dense")
+        scored = model.transform(valid, ["rating"])
+        mse = float(scored.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0] or 0.0)
+        history.append((epoch, train_mse, mse))
+        if not best or mse < best["mse"]:
+            best.update(mse=mse, model=model)
+
+    dfm.fit_deep_fm(train, DEEP_FM_FIELDS, arch=arch, epochs=epochs, lr=3e-3, emb_lr=0.05, decay=1e-3,
+                    batch_size=128, on_epoch=after_epoch)
+    spark.createDataFrame(history, "epoch int, train_mse double, validation_mse double").write.parquet(f"{out}/metrics")
+    return best["model"].transform(valid, ["reviewHash", "rating"])
+
+
 def rating_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all but each user's last review, record validation MSE per epoch, save the
     parameters, score every rating query (unseen users or items fall back to the biases that
