@@ -106,6 +106,21 @@ SELECT 'item', itemID, list({{'other': reviewerID, 'rating': rating}} ORDER BY s
 """
 
 
+def interaction_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same histories in pages of at most 10,000 entries, so that no single value holds
+    a heavy item's whole history."""
+    return stats.interaction_history_pages(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), 10_000)
+
+
+INTERACTION_HISTORY_PAGES_SQL = f"""
+WITH l AS ({LATEST_REVIEWS_SQL}),
+     e AS (SELECT 'user' AS side, reviewerID AS id, seq, itemID AS other, rating FROM l
+           UNION ALL SELECT 'item', itemID, seq, reviewerID, rating FROM l),
+     p AS (SELECT *, (row_number() OVER (PARTITION BY side, id ORDER BY seq, other) - 1) // 10000 AS page FROM e)
+SELECT side, id, page, list({{'other': other, 'rating': rating}} ORDER BY seq, other) AS history FROM p GROUP BY side, id, page
+"""
+
+
 def item_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = stats.item_percentiles(stats.item_stats(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)))
     return out.select("itemID", "n_ratings", "count_pct", "mean_pct")

@@ -36,6 +36,7 @@ CASES = {
     "interaction_matrix": (stats.interaction_matrix, stats.INTERACTION_MATRIX_SQL),
     "normalize_interactions": (stats.normalize_interactions, stats.NORMALIZE_INTERACTIONS_SQL),
     "interaction_histories": (stats.interaction_histories, stats.INTERACTION_HISTORIES_SQL),
+    "interaction_history_pages": (stats.interaction_history_pages, stats.INTERACTION_HISTORY_PAGES_SQL),
     "item_percentiles": (stats.item_percentiles, stats.ITEM_PERCENTILES_SQL),
     "popularity_deciles": (stats.popularity_deciles, stats.POPULARITY_DECILES_SQL),
     "recency_rank": (stats.recency_rank, stats.RECENCY_RANK_SQL),
