@@ -83,7 +83,7 @@ def fm_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 DEEP_FM_FIELDS = ["reviewerID", "itemID", "categoryID"]
 
 
-def deep_fm(spark: SparkSession, data_dir: str, epochs: int = 6) -> DataFrame:
+def deep_fm(spark: SparkSession, data_dir: str, epochs: int = 4) -> DataFrame:
     """Compressed-interaction deep factorization model (linear part, cross network of two
     16-channel layers, MLP of 64 and 64 units with dropout 0.2) over user, item and category
     embeddings of width 16, trained data-parallel on all but each user's last review and

@@ -70,8 +70,9 @@ def test_fit_learns_a_rating_rule(spark):
     df = spark.createDataFrame(rows, "reviewHash string, reviewerID string, itemID string, categoryID int, rating double")
     arch = dfm.Architecture(3, 4, mlp_dims=(8,), cross_sizes=(4,), dropout=0.1)
     history = []
-    model = dfm.fit_deep_fm(df.repartition(3), ["reviewerID", "itemID", "categoryID"], arch=arch, epochs=12,
-                            emb_lr=0.1, batch_size=64, on_epoch=lambda e, m, mse: history.append(mse))
+    model = dfm.fit_deep_fm(df, ["reviewerID", "itemID", "categoryID"], arch=arch, epochs=12,
+                            emb_lr=0.1, batch_size=64, rows_per_task=600,
+                            on_epoch=lambda e, m, mse: history.append(mse))
     assert len(history) == 12 and history[-1] < 0.5 * history[0]
     scored = model.transform(df.union(spark.createDataFrame([("r_new", "u_new", "i_new", 9, 3.0)], df.schema)),
                              ["reviewHash", "rating"])
