@@ -179,15 +179,15 @@ CUTS = tuple(round(0.05 * i, 2) for i in range(1, 20))
 
 
 def choose_blend(ranked: DataFrame, label: str = "purchased") -> list[tuple[float, float, float]]:
-    """Held-out accuracy of every (weight, cut) pair; one aggregate pass per weight."""
-    trials = []
-    for w in BLEND_WEIGHTS:
+    """Held-out accuracy of every (weight, cut) pair, all in one aggregate pass."""
+    grid = [(w, c) for w in BLEND_WEIGHTS for c in CUTS]
+
+    def hit(w, c):
         blend = F.lit(w) * F.col("_rp") + F.lit(1 - w) * F.col("_rs")
-        row = ranked.agg(*[
-            F.avg(((F.col("seen") | (blend > F.lit(c))).cast("int") == F.col(label)).cast("double")).alias(f"c{i}")
-            for i, c in enumerate(CUTS)]).first()
-        trials.extend((w, c, float(row[f"c{i}"])) for i, c in enumerate(CUTS))
-    return trials
+        return ((F.col("seen") | (blend > F.lit(c))).cast("int") == F.col(label)).cast("double")
+
+    row = ranked.agg(*[F.avg(hit(w, c)).alias(f"t{i}") for i, (w, c) in enumerate(grid)]).first()
+    return [(w, c, float(row[f"t{i}"])) for i, (w, c) in enumerate(grid)]
 
 
 def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
