@@ -3,6 +3,7 @@ to query pairs."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,8 @@ def purchase_by_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _purchase_pairs(spark, data_dir)
     reviews = all_reviews(spark, data_dir)
     recs = rec.recommend(reviews, rec.item_cosine(reviews), k=50).select(USER, ITEM, F.col("score").alias("_score"))
-    joined = pairs.join(recs, [USER, ITEM], "left")
+    # Kept once: the tie check reads the scored queries three times and the final join once more.
+    joined = pairs.join(recs, [USER, ITEM], "left").persist(StorageLevel.MEMORY_AND_DISK)
     survivors = rec_best(joined)
     return joined.join(survivors, "seq", "left").select(
         "seq", "pair_key", F.coalesce(F.col("_win"), F.lit(0)).cast("int").alias("prediction"))
