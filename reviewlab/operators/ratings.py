@@ -175,6 +175,34 @@ def fit_regularized_baseline(train: DataFrame, epochs: int = 3, reg_user: float
     return BiasModel(_params_table(spark, mu, users, items))
 
 
+def fit_regularized_baseline_grid(train: DataFrame, grid: list[tuple[float, float]], epochs: int = 3):
+    """Shrunken baselines for every (reg_user, reg_item) of ``grid`` in one set of sweeps.
+
+    The grid index ``_g`` becomes part of the key: each training row is repeated once per
+    grid point (the same work as fitting the points one after another, but in one pass per
+    sweep), and the user and item tables are keyed by (``_g``, id). Returns (mu, users with
+    ``_bu``, items with ``_bi``)."""
+    rows = train.select(USER, ITEM, RATING)
+    mu = float(rows.agg(F.avg(RATING)).first()[0])
+    points = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("_g"), F.lit(float(u)).alias("_ru"), F.lit(float(i)).alias("_ri"))
+        for g, (u, i) in enumerate(grid)]))
+    repeated = rows.select(USER, ITEM, RATING, points.alias("_p")).select(USER, ITEM, RATING, "_p.*")
+    n = _partitions(rows)
+    by_user = repeated.repartition(n, "_g", USER).persist(StorageLevel.MEMORY_AND_DISK)
+    by_item = repeated.repartition(n, "_g", ITEM).persist(StorageLevel.MEMORY_AND_DISK)
+    users = by_user.select("_g", USER).distinct().withColumn("_bu", F.lit(0.0))
+    items = None
+    for _ in range(epochs):
+        items = cut_lineage(by_user.join(users, ["_g", USER]).groupBy("_g", ITEM).agg(
+            (F.sum(F.col(RATING) - F.lit(mu) - F.col("_bu")) / (F.max("_ri") + F.count(F.lit(1)))).alias("_bi")))
+        users = cut_lineage(by_item.join(items, ["_g", ITEM]).groupBy("_g", USER).agg(
+            (F.sum(F.col(RATING) - F.lit(mu) - F.col("_bi")) / (F.max("_ru") + F.count(F.lit(1)))).alias("_bu")))
+    by_user.unpersist()
+    by_item.unpersist()
+    return mu, users, items
+
+
 def fit_regularized_baseline_resumable(
     train: DataFrame, checkpoint_dir: str, epochs: int = 20, reg_user: float = 15, reg_item: float = 10
 ) -> DataFrame:

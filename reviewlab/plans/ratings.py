@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlab.functions.columns import clamp
 from reviewlab.operators import ratings, splits
 from reviewlab.operators.ranking import ecdf
 from reviewlab.plans.common import INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs
@@ -119,18 +120,21 @@ UNION ALL SELECT 'item', itemID, bi, 20 FROM i20"""
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE of the shrunken baseline over a penalty grid; ``best`` marks the minimum."""
-    from reviewlab.operators.evaluate import grid_search as search
+    """Validation RMSE of the shrunken baseline (3 sweeps) over a penalty grid, all points
+    fitted together; ``best`` marks the minimum (ties: smaller reg_user, then reg_item)."""
     split = split_last_out(spark, data_dir).cache()
     train = split.filter(F.col("split") == "train")
     valid = split.filter(F.col("split") == "validation")
-    grid = [{"reg_user": u, "reg_item": i} for u in (5, 15, 25) for i in (5, 10, 20)]
-
-    def trial(reg_user, reg_item):
-        model = ratings.fit_regularized_baseline(train, 3, reg_user, reg_item)
-        return model.transform(valid)
-
-    return search(spark, trial, grid)
+    grid = [(u, i) for u in (5, 15, 25) for i in (5, 10, 20)]
+    mu, users, items = ratings.fit_regularized_baseline_grid(train, grid, 3)
+    points = F.explode(F.array(*[F.lit(g) for g in range(len(grid))]))
+    scored = valid.select("reviewerID", "itemID", "rating", points.alias("_g")).join(
+        users, ["_g", "reviewerID"], "left").join(items, ["_g", "itemID"], "left")
+    pred = clamp(F.lit(mu) + F.coalesce("_bu", F.lit(0.0)) + F.coalesce("_bi", F.lit(0.0)), 1.0, 5.0)
+    rmse = scored.groupBy("_g").agg(F.sqrt(F.avg(F.pow(pred - F.col("rating"), 2))).alias("rmse"))
+    names = spark.createDataFrame([(g, u, i) for g, (u, i) in enumerate(grid)], "_g int, reg_user int, reg_item int")
+    table = F.broadcast(names).join(rmse, "_g").select("reg_user", "reg_item", "rmse")
+    return table.withColumn("best", F.row_number().over(Window.orderBy("rmse", "reg_user", "reg_item")) == 1)
 
 
 def _grid_sql() -> str:
