@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.llm import compression, decontaminate, language, line_runs, near_duplicates, pages, pieces, secret_scan, toxicity
+from reviewlab.llm import compression, decontaminate, language, line_runs, near_duplicates, pages, pieces, repeated_spans, secret_scan, toxicity
 from reviewlab.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -87,6 +87,12 @@ def near_duplicates_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 
+def repeated_spans_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur more than once."""
+    found = repeated_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, from a model that saw no held-out document."""
     docs = read_table(spark, data_dir, "documents")

@@ -33,9 +33,10 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _BYTE_VALUES[_SPACE] = 0
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of an odd constant, modulo 2^64."""
-    out = np.full(max(n, 1), _POSITION_BASE, dtype=np.uint64)
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """The first ``n`` powers of an odd constant, or of its inverse, modulo 2^64."""
+    base = pow(int(_POSITION_BASE), -1, 1 << 64) if inverse else _POSITION_BASE
+    out = np.full(max(n, 1), base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
