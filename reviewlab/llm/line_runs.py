@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from reviewlab.llm.schemas import schema_with
-from reviewlab.llm.storage import ROW_KEY, stored, with_row_key
+from reviewlab.llm.storage import ROW_KEY, row_key, stored, with_row_key
 from reviewlab.llm.words import mix, powers, run_hashes
 
 RUN_LINES = 3
@@ -77,7 +77,7 @@ def _without_runs(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("_starts").to_pylist()):
+            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
                 if starts:
                     lines, filled = filled_lines(text)
                     gone = {filled[s + k] for s in starts for k in range(size)}
@@ -86,10 +86,9 @@ def _without_runs(size: int):
                 else:
                     removed.append(0)
                 texts.append(text)
-            kept = [c for c in batch.schema.names if c not in ("text", "_starts")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(texts, pa.string()), pa.array(removed, pa.int32())],
-                [*kept, "text", "n_removed_lines"])
+                [batch.column("others"), pa.array(texts, pa.string()), pa.array(removed, pa.int32())],
+                ["others", "text", "n_removed_lines"])
 
     return run
 
@@ -113,10 +112,10 @@ def remove_repeated_runs(docs: DataFrame, size: int = RUN_LINES) -> DataFrame:
         "window", F.struct("doc_id", *ROW_KEY, (F.col("first") + F.col("step")).alias("start")).alias("place")))
     earliest = places.groupBy("window").agg(F.min("place").alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     later = places.join(earliest, "window").filter(F.col("place") > F.col("earliest"))
-    starts = later.groupBy(*(F.col(f"place.{k}").alias(k) for k in ROW_KEY)).agg(F.collect_set("place.start").alias("_starts"))
+    starts = later.groupBy(*(F.col(f"place.{k}").alias(k) for k in ROW_KEY)).agg(F.collect_set("place.start").alias("starts"))
 
-    others = [c for c in docs.columns if c.lower() not in ("text", "n_removed_lines")]
-    rows = docs.select(*others, "text", F.xxhash64("doc_id", "text").alias("_key"), F.hash("text", "doc_id").alias("_check"))
-    joined = rows.join(starts, ROW_KEY, "left").select(*others, "text", "_starts")
-    return joined.mapInArrow(_without_runs(size), schema_with(
-        joined.select(*others), text=StringType(), n_removed_lines=IntegerType())).select(*docs.drop("n_removed_lines").columns, "n_removed_lines")
+    columns = docs.drop("n_removed_lines").columns
+    rows = docs.select(F.struct(*(c for c in columns if c.lower() != "text")).alias("others"), "text", *row_key())
+    joined = rows.join(starts, ROW_KEY, "left").select("others", "text", "starts")
+    cut = joined.mapInArrow(_without_runs(size), schema_with(joined.select("others"), text=StringType(), n_removed_lines=IntegerType()))
+    return cut.select("others.*", "text", "n_removed_lines").select(*columns, "n_removed_lines")

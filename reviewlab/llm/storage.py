@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.session import new_output_dir
@@ -22,7 +22,12 @@ def stored(df: DataFrame) -> DataFrame:
 ROW_KEY = ["_key", "_check"]
 
 
+def row_key() -> list[Column]:
+    """Two hashes of ``doc_id`` and ``text`` that join a row with its results, even under null or
+    repeated ids. Rows with the same id and text share the key."""
+    return [F.xxhash64("doc_id", "text").alias("_key"), F.hash("text", "doc_id").alias("_check")]
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and two hashes of them that join a row with its results, even under
-    null or repeated ids. Rows that repeat an earlier one exactly share the key."""
-    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"), F.hash("text", "doc_id").alias("_check"))
+    """``doc_id``, ``text`` and the row key."""
+    return docs.select("doc_id", "text", *row_key())
