@@ -63,10 +63,11 @@ def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
         kinds = F.array(*map(F.lit, secret_scan.KINDS))
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secret_scan.KINDS[:3])]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secret_scan.KINDS[kind]}")
+
     known = F.filter("secrets", lambda s: s["kind"] < 3)
-    return found.select("doc_id", *counts, digest(written(known)).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", count(0), count(1), count(2), digest(written(known)).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
