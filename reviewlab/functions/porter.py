@@ -144,10 +144,10 @@ def _step5b(w: str) -> str:
 
 def stem(word: str) -> str:
     """Porter stem of the lower-cased word."""
-    if word in IRREGULAR:
-        return IRREGULAR[word]
     w = word.lower()
-    if len(word) <= 2:
+    if w in IRREGULAR:
+        return IRREGULAR[w]
+    if len(w) <= 2:
         return w
     for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b):
         w = step(w)

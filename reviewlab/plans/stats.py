@@ -137,7 +137,7 @@ SELECT itemID, n_ratings, count_pct, mean_pct FROM c LEFT JOIN m USING (itemID)
 
 
 def popularity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.popularity_deciles(cleaning.dedupe_reviews(train_reviews(spark, data_dir)))
+    return cleaning.popularity_deciles(cleaning.dedupe_reviews(train_reviews(spark, data_dir).select("seq", "reviewHash", "itemID")))
 
 
 POPULARITY_DECILES_SQL = f"""

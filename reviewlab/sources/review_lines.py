@@ -9,6 +9,8 @@ code, so a function call or any other expression is rejected, not run.
 from __future__ import annotations
 
 import ast
+import math
+import sys
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,12 +41,16 @@ class Rejected(ValueError):
 
 
 def _text(v, key):
-    if v is None or isinstance(v, str):
+    if v is None:
         return v
-    raise Rejected(f"{key} is not text")
+    if not isinstance(v, str):
+        raise Rejected(f"{key} is not text")
+    if any("\ud800" <= c <= "\udfff" for c in v):
+        raise Rejected(f"{key} holds half a character")
+    return v
 
 
-def _number(v, key, kind):
+def _number(v, key, kind, bits=64):
     if v is None:
         return None
     if isinstance(v, bool) or not isinstance(v, (int, float)):
@@ -52,7 +58,11 @@ def _number(v, key, kind):
     if kind is int:
         if isinstance(v, float) and not v.is_integer():
             raise Rejected(f"{key} is not whole")
+        if not -(1 << (bits - 1)) <= v < 1 << (bits - 1):
+            raise Rejected(f"{key} is out of range")
         return int(v)
+    if abs(v) > sys.float_info.max or math.isnan(v):
+        raise Rejected(f"{key} is out of range")
     return float(v)
 
 
@@ -77,7 +87,12 @@ def parse_line(line: str | None) -> dict:
     if line is None or not line.strip():
         raise Rejected("empty line")
     try:
-        value = ast.literal_eval(line)
+        tree = ast.parse(line.strip(" \t"), mode="eval")
+        if any(isinstance(node, ast.Call) for node in ast.walk(tree)):
+            raise Rejected("holds a function call")
+        value = ast.literal_eval(tree)
+    except Rejected:
+        raise
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError) as exc:
         raise Rejected(f"not a literal: {type(exc).__name__}") from None
     if not isinstance(value, dict):
@@ -97,7 +112,7 @@ def parse_line(line: str | None) -> dict:
     record.update(
         rating=_number(value["rating"], "rating", float),
         unixReviewTime=_number(value["unixReviewTime"], "unixReviewTime", int),
-        categoryID=_number(value["categoryID"], "categoryID", int),
+        categoryID=_number(value["categoryID"], "categoryID", int, bits=32),
         nHelpful=n_helpful, outOf=out_of, categories=_categories(value["categories"]),
     )
     return record

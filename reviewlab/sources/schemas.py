@@ -86,8 +86,10 @@ TABLES = {
     "rating_queries": QUERY_PAIRS,
     "purchase_queries": QUERY_PAIRS,
     "tweets": TWEETS,
+    "opinion_tweets": TWEETS,
     "subword_vocab": SUBWORD_VOCAB,
     "model_params": MODEL_PARAMS,
     "batch_losses": BATCH_LOSSES,
     "embeddings": EMBEDDINGS,
+    "text_vectors": EMBEDDINGS,
 }

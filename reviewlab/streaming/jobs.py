@@ -53,17 +53,19 @@ class BatchLog:
         write(folder)
         publish_text(self.spark, self.marker(batch_id), folder)
 
-    def folders(self) -> list[str]:
+    def _markers(self) -> list[str]:
         fs_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_batches")
         fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(fs_path):
             return []
-        names = sorted(s.getPath().toString() for s in fs.listStatus(fs_path) if s.getPath().getName().endswith(".done"))
-        return [read_text(self.spark, n).strip() for n in names]
+        return sorted(s.getPath().toString() for s in fs.listStatus(fs_path) if s.getPath().getName().endswith(".done"))
+
+    def folders(self) -> list[str]:
+        return [read_text(self.spark, n).strip() for n in self._markers()]
 
     def latest(self) -> str | None:
-        folders = self.folders()
-        return folders[-1] if folders else None
+        markers = self._markers()
+        return read_text(self.spark, markers[-1]).strip() if markers else None
 
 
 def _run(query, checkpoint: str, sink) -> None:
@@ -110,18 +112,18 @@ def item_stats_stream(reviews: DataFrame, output_dir: str, placeholder: str = "R
 
     A record whose reviewHash was seen before replaces the earlier one when its seq is larger:
     the old item loses one rating and the old rating, the new item gains them. After every
-    batch the latest-record state and the item table are written as a new version.
+    batch the latest-record state and the item table are written as a new version, published
+    together, so a batch redone after a stop always starts from the version before it.
     """
     spark = reviews.sparkSession
-    state_log, stats_log = BatchLog(spark, f"{output_dir}/state"), BatchLog(spark, f"{output_dir}/stats")
+    versions = BatchLog(spark, f"{output_dir}/versions")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if stats_log.done(batch_id):
+        if versions.done(batch_id):
             return
-        prev_state = state_log.latest()
-        prev_stats = stats_log.latest()
-        state = spark.read.parquet(prev_state) if prev_state else spark.createDataFrame([], STATE_DDL)
-        stats = spark.read.parquet(prev_stats) if prev_stats else spark.createDataFrame([], STATS_DDL)
+        before = versions.latest()
+        state = spark.read.schema(STATE_DDL).parquet(f"{before}/state") if before else spark.createDataFrame([], STATE_DDL)
+        stats = spark.read.schema(STATS_DDL).parquet(f"{before}/stats") if before else spark.createDataFrame([], STATS_DDL)
         incoming = batch.filter(~F.col("reviewHash").eqNullSafe(placeholder)).groupBy("reviewHash").agg(
             F.max_by(F.struct("seq", "itemID", "rating"), "seq").alias("r")).select("reviewHash", "r.*")
         old = state.alias("o").join(incoming.alias("n"), "reviewHash").filter(F.col("n.seq") > F.col("o.seq"))
@@ -135,15 +137,19 @@ def item_stats_stream(reviews: DataFrame, output_dir: str, placeholder: str = "R
             "itemID", (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("long").alias("n_ratings"),
             (F.coalesce("rating_sum", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0))).alias("rating_sum"))
         new_state = state.join(winners.select("reviewHash"), "reviewHash", "left_anti").unionByName(winners)
-        state_log.commit(batch_id, lambda f: new_state.write.parquet(f))
-        stats_log.commit(batch_id, lambda f: merged.filter(F.col("n_ratings") > 0).write.parquet(f))
+
+        def write(folder: str) -> None:
+            new_state.write.parquet(f"{folder}/state")
+            merged.filter(F.col("n_ratings") > 0).write.parquet(f"{folder}/stats")
+
+        versions.commit(batch_id, write)
 
     _run(reviews.select("seq", "reviewHash", "itemID", "rating"), f"{output_dir}/_checkpoint", sink)
 
 
 def current_item_stats(spark: SparkSession, output_dir: str) -> DataFrame:
-    latest = BatchLog(spark, f"{output_dir}/stats").latest()
-    stats = spark.read.parquet(latest) if latest else spark.createDataFrame([], STATS_DDL)
+    latest = BatchLog(spark, f"{output_dir}/versions").latest()
+    stats = spark.read.schema(STATS_DDL).parquet(f"{latest}/stats") if latest else spark.createDataFrame([], STATS_DDL)
     return stats.select("itemID", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"))
 
 

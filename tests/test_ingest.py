@@ -93,3 +93,15 @@ def test_upsert_prefers_latest_line(spark, sf01):
     for key, value in latest.items():
         assert rows[key].source == "lines" and rows[key].rating == value["rating"]
     assert len(rows) == out.count()
+
+
+def test_any_line_is_accepted_or_rejected(spark):
+    good = {"reviewHash": "R1", "reviewerID": "A1", "itemID": "B1", "rating": 5.0, "reviewTime": "01 02, 2010", "unixReviewTime": 1,
+            "summary": "s", "reviewText": "t", "helpful": {"nHelpful": 1, "outOf": 2}, "categories": [["a"]], "categoryID": 1}
+    # Deliberately damaged copies of one record, made up for the test.
+    bad = [repr(good | {"unixReviewTime": 1 << 63}), repr(good | {"categoryID": 1 << 31}), repr(good).replace("5.0", "9" * 400),
+           repr(good | {"summary": "#"}).replace("#", "\\ud800"), repr(good | {"other": set()}), repr(good).replace("5.0", "1e999"),
+           "{" * 5000, "", None, "{}", "\x00"]
+    lines = spark.createDataFrame(list(enumerate([repr(good), *bad])), "line_no long, line string")
+    parsed = {r.line_no: r.accepted for r in review_lines.parse_review_lines(lines).collect()}
+    assert parsed == {i: i == 0 for i in range(len(bad) + 1)}

@@ -33,6 +33,11 @@ def test_stem(word, want):
     assert stem(word) == want
 
 
+@pytest.mark.parametrize("word", ["News", "SKY", "Dying", "Proceed", "Is"])
+def test_case_does_not_matter(word):
+    assert stem(word) == stem(word.lower())
+
+
 def test_corpus_dictionary_covers_every_token(spark, sf01):
     from reviewlab.plans.text import stem_corpus
     import pandas as pd

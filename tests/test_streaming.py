@@ -4,7 +4,8 @@ restart in the middle of the stream."""
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Window
+import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from reviewlab.plans import evaluation, streams
@@ -48,6 +49,34 @@ def test_ingest_stream_exactly_once_across_restart(spark, sf01, scratch):
     assert rejected.count() + got.count() == pd.read_parquet(f"{sf01}/review_lines.parquet").shape[0]
 
 
+@pytest.mark.parametrize("stop_at", [1, 3, 4, 6])
+def test_item_stats_stream_stopped_between_any_two_writes(spark, scratch, monkeypatch, stop_at):
+    rows = [(i, f"R{i % 40 + 1}", f"B{i % 7}", float(i % 5 + 1)) for i in range(120)]
+    for part in range(3):
+        spark.createDataFrame(rows[40 * part : 40 * part + 40], "seq long, reviewHash string, itemID string, rating double").coalesce(
+            1).write.parquet(f"{scratch}/in/part{part}")
+    writes, write = [], DataFrameWriter.parquet
+
+    def stopping(self, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == stop_at:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    def drain():
+        jobs.item_stats_stream(jobs.read_stream(spark, f"{scratch}/in/part*", TRAIN_REVIEWS, files_per_batch=1), f"{scratch}/out")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        drain()
+    drain()
+    found = {r.itemID: (r.n_ratings, round(r.mean_rating, 9)) for r in jobs.current_item_stats(spark, f"{scratch}/out").collect()}
+    ratings = {}
+    for _, key, item, rating in rows[80:]:
+        ratings.setdefault(item, []).append(rating)
+    assert found == {item: (len(r), round(sum(r) / len(r), 9)) for item, r in ratings.items()}
+
+
 def test_item_stats_stream_equals_batch(spark, sf01, scratch):
     src = split_into_files(spark, f"{sf01}/train_reviews.parquet", f"{scratch}/reviews", 5, "seq")
     out = f"{scratch}/stats"
