@@ -57,3 +57,8 @@ def read_tweets(tweets: DataFrame) -> DataFrame:
         "OriginalTweet", "Sentiment", "dataset",
         F.coalesce(F.col("Sentiment").isin(list(SENTIMENT_CLASSES)), F.lit(False)).alias("valid_label"),
     )
+
+
+def count_invalid(tweets: DataFrame) -> DataFrame:
+    """``dataset`` and ``n_invalid``: how many of its tweets have no known label."""
+    return tweets.groupBy("dataset").agg(F.count_if(~F.col("valid_label")).alias("n_invalid"))

@@ -140,36 +140,26 @@ def rebalance(
     return repeated.unionByName(held)
 
 
-def balanced_pairs(
-    reviews: DataFrame, item_codes: DataFrame, seed: int = 1, attempts: int = 16, rounds: int = 4
-) -> DataFrame:
+def balanced_pairs(reviews: DataFrame, item_codes: DataFrame, seed: int = 1) -> DataFrame:
     """Evaluation pairs, half purchased and half not: each user's held-out last review
-    (leave-last-out) is a positive, and one item the user never reviewed, picked by seeded
-    hash over the dense item codes, is its negative.
+    (leave-last-out) is a positive, and one item the user never reviewed is its negative.
 
-    ``item_codes`` holds (itemID, code) with codes 0..n-1. Each round proposes ``attempts``
-    hashed codes per unresolved positive and keeps the first not in the user's history; only
-    a user who has reviewed nearly every item can stay without a negative.
+    ``item_codes`` holds (itemID, code) with codes 0..n-1. The negative is the first unseen item
+    from a hashed code on, wrapping around; among one more code than the user has items there is
+    always one. Only a user who has reviewed every item gets no pair at all.
     """
     n_items = item_codes.count()
-    split = leave_last_out(reviews)
-    positives = split.filter(F.col("split") == "validation").select(USER, ITEM, "seq")
+    positives = leave_last_out(reviews).filter(F.col("split") == "validation").select(USER, ITEM, "seq")
     history = reviews.select(USER, ITEM).distinct()
-    pending = positives.select(USER, "seq")
-    found = None
-    for r in range(rounds):
-        cand = pending.select(
-            USER, "seq", F.explode(F.sequence(F.lit(0), F.lit(attempts - 1))).alias("_try")
-        ).withColumn(
-            "code", seeded_hash(F.concat_ws(":", F.col(USER), F.col("seq").cast("string"), F.lit(r), F.col("_try")), seed) % F.lit(n_items)
-        )
-        cand = cand.join(item_codes, "code").join(history, [USER, ITEM], "left_anti")
-        picked = cand.groupBy(USER, "seq").agg(F.min_by(ITEM, "_try").alias(ITEM))
-        found = picked if found is None else found.unionByName(picked)
-        pending = cut_lineage(pending.join(picked.select(USER, "seq"), [USER, "seq"], "left_anti"))
-    negatives = found.select(USER, ITEM, "seq", F.lit(0).alias("purchased"))
-    # The rounds build a long plan; materialize the result so later steps start from a table.
-    return cut_lineage(positives.withColumn("purchased", F.lit(1)).unionByName(negatives))
+    n_seen = history.groupBy(USER).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") < n_items)
+    first = seeded_hash(F.concat_ws(":", F.col(USER), F.col("seq").cast("string")), seed)
+    candidates = positives.join(n_seen, USER).select(
+        USER, "seq", first.alias("_first"), F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("_step")).select(
+        USER, "seq", "_step", ((F.col("_first") + F.col("_step")) % F.lit(n_items)).alias("code"))
+    unseen = candidates.join(item_codes, "code").join(history, [USER, ITEM], "left_anti")
+    negatives = unseen.groupBy(USER, "seq").agg(F.min_by(ITEM, "_step").alias(ITEM)).select(USER, ITEM, "seq", F.lit(0).alias("purchased"))
+    paired = positives.join(n_seen.select(USER), USER, "left_semi").withColumn("purchased", F.lit(1))
+    return cut_lineage(paired.unionByName(negatives))
 
 
 def drop_placeholder_dedupe(df: DataFrame) -> DataFrame:

@@ -13,14 +13,18 @@ from reviewlab.operators import cleaning, labels, ranking
 from reviewlab.plans.common import (
     DEDUPED_REVIEWS_SQL, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, query_pairs, train_reviews,
 )
+from reviewlab.session import new_output_dir
 from reviewlab.sources.tables import read_table
 
 AS_OF = dt.date(2015, 1, 1)
 
 
 def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned review table (placeholder kept), as cached by ``load_reviews_cached``."""
-    return cleaning.prepare_reviews(train_reviews(spark, data_dir))
+    """The cleaned review table (placeholder kept), written once as a cache and read from there."""
+    prepared = cleaning.prepare_reviews(train_reviews(spark, data_dir))
+    path = new_output_dir(spark, "prepare_reviews")
+    prepared.write.parquet(path)
+    return spark.read.schema(prepared.schema).parquet(path)
 
 
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +203,11 @@ FROM train_reviews
 
 
 def read_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.read_tweets(read_table(spark, data_dir, "tweets"))
+    """The tweets with their date and a flag for known labels; how many labels are unknown in each
+    dataset is written beside them."""
+    tweets = labels.read_tweets(read_table(spark, data_dir, "tweets"))
+    labels.count_invalid(tweets).write.parquet(new_output_dir(spark, "read_tweets_invalid_labels"))
+    return tweets
 
 
 READ_TWEETS_SQL = """

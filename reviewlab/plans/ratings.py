@@ -11,9 +11,9 @@ from reviewlab.functions.columns import clamp
 from reviewlab.operators import ratings, splits
 from reviewlab.operators.ranking import ecdf
 from reviewlab.plans.common import INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs
-from reviewlab.session import new_output_dir, shared_dir
+from reviewlab.session import new_output_dir, shared_dir, source_version
 from reviewlab.sources.files import write_pair_predictions
-from reviewlab.sources.tables import read_table
+from reviewlab.sources.tables import read_table, table_path
 
 SNAPSHOT_RUN, SNAPSHOT_EPOCH = "mf16_swa", 800
 
@@ -106,9 +106,11 @@ UNION ALL SELECT 'item', itemID, bi FROM i3"""
 
 def resume_baseline_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """20 epochs of the shrunken baseline, checkpointed per epoch in a folder named for the
-    input and settings, so a stopped run resumes where it left off."""
+    input's version and the settings, so a stopped run resumes where it left off and a changed
+    table starts afresh."""
     epochs, reg_user, reg_item = 20, 15, 10
-    tag = hashlib.md5(f"{data_dir}|{epochs}|{reg_user}|{reg_item}".encode()).hexdigest()[:16]
+    source = table_path(data_dir, "train_reviews")
+    tag = hashlib.md5(f"{source}|{source_version(spark, source)}|{epochs}|{reg_user}|{reg_item}".encode()).hexdigest()[:16]
     folder = f"{shared_dir(spark)}/reviewlab/resume_baseline_training/{tag}"
     return ratings.fit_regularized_baseline_resumable(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS), folder, epochs, reg_user, reg_item)
 

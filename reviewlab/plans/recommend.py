@@ -110,7 +110,8 @@ def purchase_by_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     the same pair key ties it for first place."""
     pairs = _purchase_pairs(spark, data_dir)
     reviews = all_reviews(spark, data_dir)
-    recs = rec.recommend(reviews, rec.item_cosine(reviews), k=50).select(USER, ITEM, F.col("score").alias("_score"))
+    users = reviews.select(USER).join(pairs.select(USER), USER, "left_semi")
+    recs = rec.recommend(reviews, rec.item_cosine(reviews), users=users, k=50).select(USER, ITEM, F.col("score").alias("_score"))
     # Kept once: the tie check reads the scored queries three times and the final join once more.
     joined = pairs.join(recs, [USER, ITEM], "left").persist(StorageLevel.MEMORY_AND_DISK)
     survivors = rec_best(joined)
@@ -139,7 +140,7 @@ def purchase_by_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     popularity list."""
     pairs = _purchase_pairs(spark, data_dir)
     reviews = all_reviews(spark, data_dir)
-    users = reviews.select(USER).unionByName(pairs.select(USER)).filter(F.col(USER).isNotNull())
+    users = pairs.select(USER).filter(F.col(USER).isNotNull())
     recs = rec.recommend(reviews, rec.item_cosine(reviews), users=users, k=50).select(USER, ITEM, F.lit(1).alias("_hit"))
     return pairs.join(recs, [USER, ITEM], "left").select(
         "seq", "pair_key", F.coalesce("_hit", F.lit(0)).cast("int").alias("prediction"))

@@ -68,6 +68,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the files under ``path`` do: size and time of the last change."""
+    fs, hpath = _fs_and_path(spark, path)
+    status = [fs.getFileStatus(hpath), *(fs.listStatus(hpath) if fs.getFileStatus(hpath).isDirectory() else [])]
+    return f"{sum(s.getLen() for s in status)}-{max(s.getModificationTime() for s in status)}"
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small write-once text file: readers see either nothing or the whole content.
 
