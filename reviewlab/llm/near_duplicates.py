@@ -5,8 +5,9 @@ range, the second orders that range, and each further coordinate uses the second
 one more place. Documents that agree on all rows of a band share a bucket.
 
 Within a bucket no pairs are listed. Its members are compared with one leader, the member that
-shares most buckets overall. Only where that leaves a bucket in several components are pairs
-across them compared. Equal shingle sets are one node from the start.
+shares most buckets overall. Where that leaves a bucket in several components, a prefix-filtered
+join finds the pairs across them that can still be similar. Equal shingle sets are one node from
+the start.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlab.llm.components import connected_components
@@ -88,12 +89,44 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full shingle sets are similar enough."""
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    """The pairs ``a``, ``b`` whose full shingle sets are similar enough. The pairs are written first:
+    while they are few, they are sent to the sets instead of the sets being shuffled."""
+    shared, pairs = F.size(F.array_intersect("x", "y")), stored(pairs)
+    return (pairs.join(sets.toDF("a", "x"), "a").join(pairs.join(sets.toDF("b", "y"), "b"), ["a", "b"])
             .filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b"))
 
 
+def _across_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``members`` in different components that can be similar enough.
+
+    With shingles ordered by rarity, similar sets share one of their first few; how many count
+    follows from the set's size and the ``shortest`` partner. The places of the shared shingle must
+    then leave room for the overlap that both sizes demand. No pair that qualifies is lost.
+    """
+    def overlap(size: Column, other: Column) -> Column:
+        return F.ceil(F.lit(percent) * (size + other) / F.lit(100 + percent))
+
+    nodes = stored(members.groupBy("node").agg(F.first("component").alias("component"), F.first("size").alias("size"), F.greatest(
+        F.min("shortest"), F.ceil(F.first("size") * percent / 100)).alias("shortest")))
+    tokens = nodes.join(sets, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    shared = tokens.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    ordered = tokens.join(shared, "shingle").groupBy(*nodes.columns).agg(
+        F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("order"))
+    # Shingles that no other member has are the rarest; they match nothing but take up places.
+    places = F.size("order") - overlap(F.col("size"), F.col("shortest")) + 1
+    prefixes = stored(ordered.select("node", "component", "size", F.size("order").alias("n"), F.posexplode(
+        F.slice("order", 1, F.greatest(places, F.lit(0)).cast("int"))).alias("at", "token")).select(
+        F.col("token.shingle").alias("shingle"), "node", "component", "size", (F.col("n") - F.col("at")).alias("room")))
+
+    largest = prefixes.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    smaller = prefixes.join(largest, "shingle").filter("component != largest").drop("largest")
+    pairs = smaller.alias("x").join(prefixes.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (
+        F.col("x.component") != F.col("y.component")) & (
+        F.least("x.room", "y.room") >= overlap(F.col("x.size"), F.col("y.size"))))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -108,11 +141,14 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
 
     classes = signed.filter("node is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
-    placed = classes.select("node", "doc_id", "size", F.explode("bands").alias("bucket"))
-    crowded = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).filter("mates > 1")
-    members = stored(placed.join(crowded, "bucket"))
-    sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id").select("text")
-                  .mapInArrow(_sets, "node binary, shingles array<long>").dropDuplicates(["node"]))
+    # Few documents share a bucket, so only ids travel here; the rest is looked up for those few.
+    crowded = stored(classes.select("doc_id", F.explode("bands").alias("bucket")).withColumn(
+        "mates", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).filter("mates > 1"))
+    candidates = stored(crowded.select("doc_id").distinct())
+    named = stored(signed.join(candidates, "doc_id").filter("node is not null").select("doc_id", "node", F.col("n_shingles").alias("size")).distinct())
+    sets = stored(texts.join(candidates, "doc_id").select("text")
+                  .mapInArrow(_sets, "node binary, shingles array<long>"))
+    members = stored(crowded.join(named, "doc_id"))
 
     central = members.groupBy("node").agg(F.sum("mates").alias("weight"))
     leaders = members.join(central, "node").groupBy("bucket").agg(
@@ -126,14 +162,11 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFr
 
     labelled = led.join(labels, "node", "left").select(
         "bucket", "node", "size", "leader", F.coalesce("component", "node").alias("component"))
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.count(F.lit(1)).alias("n")).filter("low != high and n > 2").select("bucket")
-    open_members = stored(labelled.join(split, "bucket").filter("node != leader"))
-    others = open_members.select("bucket", F.col("node").alias("other"), F.col("size").alias("leader_size"),
-                                 F.col("component").alias("other_component"))
-    across = open_members.join(others, "bucket").filter(
-        (F.col("node") < F.col("other")) & (F.col("component") != F.col("other_component")) & alike)
-    more = _similar(across.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), sets, percent)
+    split = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
+        F.min("size").alias("shortest")).filter("low != high and n > 2").select("bucket", "shortest")
+    open_members = labelled.join(split, "bucket").filter("node != leader")
+    more = _similar(_across_components(open_members, sets, percent), sets, percent)
     labels = connected_components(links.union(more))
 
     found = signed.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
