@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlab.llm.storage import ROW_KEY, stored, with_row_key
@@ -132,17 +132,18 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     """
     keyed = with_row_key(docs)
     found = keyed.mapInArrow(_anchor_rows(length, gram), "_key long, _check int, low int, high int, gram long, around long")
-    common = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    common = found.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("differs")).filter("n > 1").drop("n")
     shared = stored(found.join(common, "gram").drop("gram"))
     place = F.struct(*ROW_KEY, "low", "high")
-    contexts = shared.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
+    contexts = shared.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.max("differs").alias("differs"))
 
-    looked_at = contexts.groupBy("place._key", "place._check").agg(F.collect_list(F.struct(
+    looked_at = contexts.filter("differs").groupBy("place._key", "place._check").agg(F.collect_list(F.struct(
         "place.low", "place.high", (F.col("n") == 1).cast("int").alias("single"))).alias("ranges"))
-    strings = stored(keyed.dropDuplicates(ROW_KEY).join(looked_at, ROW_KEY).select(*ROW_KEY, "text", "ranges").mapInArrow(
-        _string_rows(length), "_key long, _check int, string long, start int, single boolean"))
-    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("string")
-    single = strings.filter("single").join(again, "string").select(*ROW_KEY, F.col("start").alias("low"), F.col("start").alias("high"))
+    strings = keyed.join(looked_at, ROW_KEY).select(*ROW_KEY, "text", "ranges").mapInArrow(
+        _string_rows(length), "_key long, _check int, string long, start int, single boolean")
+    single = strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("string"))).filter("single and n > 1").select(
+        *ROW_KEY, F.col("start").alias("low"), F.col("start").alias("high"))
     copied = shared.join(contexts.filter("n > 1").select("around"), "around").select(*ROW_KEY, "low", "high")
 
     ranges = copied.union(single).groupBy(*ROW_KEY).agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
