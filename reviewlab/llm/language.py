@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from reviewlab.llm.schemas import schema_with
+from reviewlab.llm.storage import stored
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 20_000
@@ -96,13 +97,16 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, max_
     model. Without any labelled row every text is ``und``.
     """
     rows = labelled.select("text", "lang").dropna()
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(sample_rows)
-    counted = (sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
-               .mapInArrow(_token_counts, "lang string, token string, n long")
-               .groupBy("token").pivot("lang").sum("n").na.fill(0))
-    languages = tuple(c for c in counted.columns if c != "token")
-    if not languages:
+    order = F.xxhash64("text")
+    # The last hash of the sample is found on hashes alone, so only texts up to it are sorted.
+    last = rows.select(order.alias("order")).orderBy("order").limit(sample_rows).agg(F.max("order")).first()[0]
+    if last is None:
         return LanguageModel((), {}, {}, ())
+    sample = stored(rows.filter(order <= last).orderBy(order, "lang").limit(sample_rows).repartition(
+        labelled.sparkSession.sparkContext.defaultParallelism))
+    languages = tuple(sorted(r.lang for r in sample.select("lang").distinct().collect()))
+    counted = (sample.mapInArrow(_token_counts, "lang string, token string, n long")
+               .groupBy("token").pivot("lang", list(languages)).sum("n").na.fill(0))
     total = sum((F.col(f"`{c}`") for c in languages), F.lit(0))
     counted = counted.withColumn("_total", total).persist()
     is_gram = F.col("token").startswith(_PIECE)
