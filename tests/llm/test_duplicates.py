@@ -9,6 +9,7 @@ import pytest
 
 from reviewlab.llm import decontaminate, line_runs, near_duplicates, repeated_spans
 from reviewlab.llm.components import connected_components
+from tests.llm.conftest import prose
 
 WHITE = " \t\n\r\x0b\x0c"
 
@@ -72,16 +73,24 @@ def test_repeated_spans_match_a_scan_of_all_strings(odd_docs, odd_rows):
     assert sorted(found) == sorted(want)
 
 
-def test_repeated_line_runs_match_a_scan_in_order(odd_docs, odd_rows):
+def scan_of_line_runs(rows):
+    """Removed lines and the text left for every doc_id: three lines, or fewer of over 50 words, seen before."""
     seen, want = set(), {}
-    for row in sorted({r for r in odd_rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
+    for row in sorted({r for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = (row[1] or "").split("\n")
         filled, gone = [i for i, line in enumerate(lines) if line.strip(WHITE)], set()
-        for at in range(len(filled) - 2):
-            run = tuple(lines[i].strip(WHITE) for i in filled[at : at + 3])
-            gone |= set(filled[at : at + 3]) if run in seen else set()
-            seen.add(run)
+        for at in range(len(filled)):
+            for size in range(1, min(3, len(filled) - at) + 1):
+                run = tuple(lines[i].strip(WHITE) for i in filled[at : at + size])
+                if size == 3 or sum(len(re.findall(r"[^\x20\x09-\x0D]+", line)) for line in run) > 50:
+                    gone |= set(filled[at : at + size]) if run in seen else set()
+                    seen.add(run)
         want[row[0]] = (len(gone), row[1] if row[1] is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
+    return want
+
+
+def test_repeated_line_runs_match_a_scan_in_order(odd_docs, odd_rows):
+    want = scan_of_line_runs(odd_rows)
     found = line_runs.remove_repeated_runs(odd_docs)
     assert found.columns == [*odd_docs.columns, "n_removed_lines"]
     rows = found.collect()
@@ -89,6 +98,20 @@ def test_repeated_line_runs_match_a_scan_in_order(odd_docs, odd_rows):
     assert all((r.n_removed_lines, r.text) == want[r.doc_id] for r in rows)
 
 
+def test_long_passages_on_one_or_two_lines_are_removed(spark):
+    def line(seed, words):
+        return prose(seed, words).replace("\n", " \t")
+
+    long, half, other, short = line(1, 51), line(2, 30), line(3, 21), line(4, 50)
+    texts = [f"{long}\n{half}\n{other}\n{short}", f"own\n  {long} \nwords", f"{half}\n\n{other}\nmore", f"{half}\nelse\n{other}", short, long,
+             f"{half}\n{half}\n{half}", f"{long}\n{half}\nend"]
+    rows = list(enumerate(texts))
+    found = {r.doc_id: (r.n_removed_lines, r.text) for r in line_runs.remove_repeated_runs(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert found == scan_of_line_runs(rows)
+    assert [found[i][0] for i in range(8)] == [0, 1, 2, 0, 0, 1, 2, 2]
+
+
 def test_benchmark_passages_match_a_scan(spark, odd_docs, odd_rows):
     items = [(1, odd_rows[0][1][:400]), (2, "WORD"), (3, None), (4, ""), (None, odd_rows[0][1][:400]), (5, odd_rows[12][1][500:700]), (2, "WORD")]
     split = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+").findall
