@@ -99,6 +99,22 @@ _SIDE_NAMES = re.compile(
     r"breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|cookies?|consent|gdpr|notice|popup|modal|overlay|"
     r"newsletter|subscribe|subscription|signup|login|social|share|sharing|related|recommended|pagination|pager|widget)"
     r"(?:$|[\s_-])", re.IGNORECASE)
+# Names that say how a page is laid out ("has-sidebar", "page-no-nav", "sidebar-layout"), not what a part is
+_LAYOUT_NAMES = re.compile(
+    r"(?:(?<![^\s_-])(?:has|have|with|without|no|not|non|hide|show)[_-]|(?<!\S)[^\s]+[_-]layout(?!\S))\S*", re.IGNORECASE)
+# Parts whose articles are other people's texts or other pages' teasers, never the page's own
+_OTHER_TEXTS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|comments?|disqus|replies|related|"
+    r"recommended)(?:$|[\s_-])", re.IGNORECASE)
+
+
+def _side_mark(tag: str, attrs: dict[str, str | None], in_article: bool) -> int:
+    """0 for no side part, 1 for one that may still wrap the page's article, 2 for one that can't."""
+    names = _LAYOUT_NAMES.sub(" ", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+    if tag in ("nav", "aside", "footer") or _OTHER_TEXTS.search(names):
+        return 2
+    return int(tag in _SIDE_TAGS or (tag == "header" and not in_article) or attrs.get("role") in _SIDE_ROLES
+               or _SIDE_NAMES.search(names) is not None)
 
 
 class _Blocks(HTMLParser):
@@ -107,7 +123,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []
+        self._open: list[tuple[str, bool, int]] = []
         self._text: list[str] = []
         self._linked: list[str] = []
         self._links = 0
@@ -116,8 +132,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, article, side = self._open[-1] if self._open else ("", False, False)
-            self.blocks.append((text, len(text.split()), len(" ".join(self._linked).split()), article, side))
+            _, article, side = self._open[-1] if self._open else ("", False, 0)
+            self.blocks.append((text, len(text.split()), len(" ".join(self._linked).split()), article, side > 0))
         self._text, self._linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,12 +150,12 @@ class _Blocks(HTMLParser):
             self._open.pop()
         if tag in _VOID:
             return
-        _, article, side = self._open[-1] if self._open else ("", False, False)
-        named = dict(attrs)
-        marked = tag not in ("html", "body", "article", "main") and (
-            tag in _SIDE_TAGS or (tag == "header" and not article) or named.get("role") in _SIDE_ROLES
-            or any(_SIDE_NAMES.search(named.get(a) or "") for a in ("class", "id")))
-        self._open.append((tag, article or tag in ("article", "main"), side or marked))
+        _, article, side = self._open[-1] if self._open else ("", False, 0)
+        if tag == "main" or (tag == "article" and side < 2):
+            side = 0
+        elif tag not in ("html", "body", "article"):
+            side = max(side, _side_mark(tag, dict(attrs), article))
+        self._open.append((tag, article or tag in ("article", "main"), side))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
