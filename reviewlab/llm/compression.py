@@ -2,7 +2,8 @@
 
 Repetitive text (boilerplate, loops) gives a low zstandard ratio, random-looking text (encoded
 data, symbol noise) a high one. Short texts always compress worse, so each length has its own
-limits; fixed chunks catch a bad part inside a text that is fine on the whole.
+limits; fixed chunks and the rest after them catch a bad part inside a text that is fine on the
+whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ BANDS = (
     (4096, 0.28, 0.68),
 )
 CHUNK_BYTES = 4096
-BAD_CHUNK_SHARE = 0.5
+# Of 560 longer documents labelled good, one has any bad part; labelled bad ones are bad throughout or not at all.
+BAD_SHARE = 0.2
 
 SYMBOLS = "#*$%&|<>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,7 +58,7 @@ def _in_band(size: int, ratio: float, bands) -> bool:
     return low <= ratio <= high
 
 
-def measure(text: str | None, bands=BANDS, chunk_bytes: int = CHUNK_BYTES, bad_share: float = BAD_CHUNK_SHARE,
+def measure(text: str | None, bands=BANDS, chunk_bytes: int = CHUNK_BYTES, bad_share: float = BAD_SHARE,
             compress=None) -> tuple:
     """The values of ``COLUMNS`` for one text; a null text counts as empty."""
     compress = compress or zstandard.ZstdCompressor(level=3).compress
@@ -66,18 +68,23 @@ def measure(text: str | None, bands=BANDS, chunk_bytes: int = CHUNK_BYTES, bad_s
     data = text.encode("utf-8", "surrogatepass")
     ratio = len(compress(data)) / len(data) if data else 1.0
     chunks = [data[i : i + chunk_bytes] for i in range(0, len(data) - chunk_bytes + 1, chunk_bytes)]
+    rest = data[len(chunks) * chunk_bytes :] if chunks else b""
     bad = sum(not _in_band(len(c), len(compress(c)) / len(c), bands) for c in chunks)
-    fine = _in_band(len(data), ratio, bands) and bad <= bad_share * len(chunks)
+    bad_bytes = bad * chunk_bytes
+    if rest and not _in_band(len(rest), len(compress(rest)) / len(rest), bands):
+        bad_bytes += len(rest)
+    fine = _in_band(len(data), ratio, bands) and bad_bytes <= bad_share * len(data)
     return (len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
             repeated_window_words(words), ratio, len(chunks), bad, fine)
 
 
 def compression_bands(docs: DataFrame, bands=BANDS, chunk_bytes: int = CHUNK_BYTES,
-                      bad_share: float = BAD_CHUNK_SHARE) -> DataFrame:
+                      bad_share: float = BAD_SHARE) -> DataFrame:
     """``doc_id`` and the measures of every text, one row for each row of ``docs``.
 
-    ``in_bands`` is false when the whole text's ratio leaves the limits of its length, or more
-    than ``bad_share`` of its full chunks leave theirs. Null and empty texts have no words,
+    ``in_bands`` is false when the whole text's ratio leaves the limits of its length, or when
+    parts that leave theirs make up more than ``bad_share`` of its bytes. Parts are the full
+    chunks, which ``n_chunks`` and ``n_bad_chunks`` count, and the rest after them. Null and empty texts have no words,
     ratio 1 and stay in the bands; other columns of ``docs`` are ignored.
     """
     names = [c.split()[0] for c in COLUMNS.split(", ")]
