@@ -25,7 +25,6 @@ SAMPLE_ROWS = 20_000
 MAX_WORDS = 60_000
 MAX_GRAMS = 60_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
-MAX_WORD_LETTERS = 40
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _PIECE = "\x01"
@@ -46,7 +45,7 @@ class LanguageModel:
 
     def _backed_off(self, word: str) -> tuple[float, ...]:
         """Covers the word from left to right, each step by the longest known n-gram."""
-        padded, at, total = f"^{word[:MAX_WORD_LETTERS]}$", 0, [0.0] * len(self.languages)
+        padded, at, total = f"^{word}$", 0, [0.0] * len(self.languages)
         while at < len(padded):
             for size in GRAM_SIZES:
                 found = self.grams.get(padded[at : at + size]) if at + size <= len(padded) else None
@@ -78,7 +77,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang, counts in words.items():
             grams: Counter = Counter()
             for word, n in counts.items():
-                padded = f"^{word[:MAX_WORD_LETTERS]}$"
+                padded = f"^{word}$"
                 for size in GRAM_SIZES:
                     for i in range(len(padded) - size + 1):
                         grams[_PIECE + padded[i : i + size]] += n
