@@ -6,12 +6,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlab.functions.columns import clamp
 from reviewlab.operators import cleaning, deep_fm as dfm, factorization, features, ratings, recommend as rec, splits
 from reviewlab.operators.evaluate import regression_metrics
 from reviewlab.plans.common import INTERACTION_COLUMNS, latest_train_reviews, query_pairs, train_reviews
 from reviewlab.plans.ratings import split_last_out
-from reviewlab.session import new_output_dir
+from reviewlab.session import cut_lineage, new_output_dir
 from reviewlab.sources.files import write_pair_predictions
 
 USER, ITEM = "reviewerID", "itemID"
@@ -59,25 +58,43 @@ def implicit_feedback_mf(spark: SparkSession, data_dir: str) -> DataFrame:
 FM_FIELDS = ["reviewerID", "itemID", "categoryID", "qid"]
 
 
+def _mse(scored: DataFrame) -> float:
+    return float(scored.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0] or 0.0)
+
+
 def fm_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank-64 factorization machine over user, item, category and popularity decile;
-    parameters saved and validation MSE recorded after every epoch."""
+    """Rank-64 factorization machine over user, item, category and popularity decile, scored on each
+    user's last review; the model is saved and its validation MSE recorded after every epoch."""
     prepared = cleaning.drop_placeholder(cleaning.prepare_reviews(train_reviews(spark, data_dir)))
-    split = splits.leave_last_out(prepared).cache()
+    split = splits.leave_last_out(prepared.select("reviewHash", "seq", *FM_FIELDS, "rating")).cache()
     train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
     out = new_output_dir(spark, "fm_regressor")
     history = []
 
     def after_epoch(epoch, model):
-        factorization.fm_parameters(model).write.parquet(f"{out}/parameters/epoch={epoch}")
-        scored = model.transform(valid).withColumn("prediction", clamp("prediction", 1.0, 5.0))
-        history.append((epoch, float(scored.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0])))
+        model.save(f"{out}/models/epoch={epoch}")
+        history.append((epoch, _mse(model.transform(valid))))
 
-    model = factorization.fit_field_fm(train, FM_FIELDS, rank=64, epochs=2, small_fields=("categoryID", "qid"),
-                                       on_epoch=after_epoch)
+    model = factorization.fit_field_fm(train, FM_FIELDS, rank=64, epochs=2, on_epoch=after_epoch)
     spark.createDataFrame(history, "epoch int, validation_mse double").write.parquet(f"{out}/metrics")
-    scored = model.transform(valid).withColumn("prediction", clamp("prediction", 1.0, 5.0))
-    return scored.select("reviewHash", "rating", "prediction")
+    return model.transform(valid).select("reviewHash", "rating", "prediction")
+
+
+def saved_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains a factorization machine on all but each user's last review, saves it, and scores the last
+    reviews and the rating queries with the model loaded from the saved files (``prediction``), beside the
+    scores it gave before (``fitted``). Writes the queries' submission in query order."""
+    train, valid = _split(spark, data_dir)
+    out = new_output_dir(spark, "saved_model_scoring_job")
+    model = factorization.fit_field_fm(train, [USER, ITEM], rank=8, epochs=3)
+    model.save(f"{out}/model")
+    loaded = factorization.FieldFM.load(spark, f"{out}/model")
+    rows = valid.select(F.lit("validation").alias("part"), "seq", USER, ITEM, "rating").unionByName(
+        query_pairs(spark, data_dir).select(F.lit("query").alias("part"), "seq", USER, ITEM, F.lit(None).cast("double").alias("rating")))
+    scored = cut_lineage(loaded.transform(model.transform(rows, "fitted")))
+    queries = scored.filter(F.col("part") == "query").withColumn("pair_key", F.concat_ws("-", USER, ITEM))
+    write_pair_predictions(queries, f"{out}/submission")
+    return scored
 
 
 DEEP_FM_FIELDS = ["reviewerID", "itemID", "categoryID"]
@@ -124,14 +141,13 @@ def rating_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     history = []
 
     def after_epoch(epoch, model):
-        scored = model.transform(valid).withColumn("prediction", clamp("prediction", 1.0, 5.0))
-        history.append((epoch, float(scored.agg(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).first()[0])))
+        history.append((epoch, _mse(model.transform(valid))))
 
     model = factorization.fit_field_fm(train, [USER, ITEM], rank=8, epochs=4, on_epoch=after_epoch)
     spark.createDataFrame(history, "epoch int, validation_mse double").write.parquet(f"{out}/metrics")
-    factorization.fm_parameters(model).write.parquet(f"{out}/parameters")
+    model.save(f"{out}/model")
     pairs = query_pairs(spark, data_dir, "rating_queries")
-    scored = model.transform(pairs).withColumn("prediction", clamp("prediction", 1.0, 5.0)).select(
+    scored = model.transform(pairs).select(
         "seq", F.concat(F.col(USER), F.lit("-"), F.col(ITEM)).alias("pair_key"), "prediction")
     write_pair_predictions(scored, f"{out}/submission")
     return scored
@@ -160,7 +176,6 @@ def rank_pairs(scored: DataFrame) -> DataFrame:
     """Add ``_rp`` and ``_rs``: the average ranks of popularity and similarity over the pairs,
     scaled to 0..1 (distributed ranks on the value histograms)."""
     from reviewlab.operators.ordering import average_rank
-    from reviewlab.session import cut_lineage
     scored = cut_lineage(scored)
     n = max(scored.count(), 1)
     ranked = cut_lineage(average_rank(cut_lineage(average_rank(scored, "pop", name="_rp")), "sim_score", name="_rs"))

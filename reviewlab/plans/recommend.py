@@ -14,6 +14,7 @@ from reviewlab.plans.common import (
     INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, PURCHASE_PAIRS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
 )
 from reviewlab.plans.stats import SHUFFLED_HOLDOUT_SQL
+from reviewlab.sources.tables import read_table
 
 USER, ITEM = "reviewerID", "itemID"
 
@@ -360,3 +361,8 @@ TASK_DATASET_SQL = f"""
 WITH t AS ({TASK_VIEW_SQL}), n AS (SELECT max(uid) + 1 AS nu FROM t)
 SELECT reviewHash, [uid, pid + (SELECT nu FROM n)] AS features, rating AS label FROM t
 """
+
+
+def item_pearson_heavy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson neighbours of the items of ``heavy_reviews``, where one reviewer holds a third of the ratings."""
+    return rec.item_pearson_with_dominant_reviewer(read_table(spark, data_dir, "heavy_reviews"))
