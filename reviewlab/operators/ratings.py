@@ -24,10 +24,32 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _by(df: DataFrame, key: str) -> DataFrame:
-    """Training rows hash-partitioned by ``key`` and kept, so joins with per-key parameter
-    tables (grouped by the same key) do not shuffle the rows again."""
-    return df.repartition(_partitions(df), key).persist(StorageLevel.MEMORY_AND_DISK)
+HEAVY_ROWS = 100_000
+
+
+class _Kept:
+    """Training rows kept partitioned by ``key``, so that joins with parameters per key never shuffle them.
+
+    A key with more than HEAVY_ROWS rows is dealt over several parts by its rows' other id, and its
+    parameters are sent to each part. ``within`` names columns that belong to every key.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, within: tuple[str, ...] = ()):
+        self.on, self.other = [*within, key], ITEM if key == USER else USER
+        parts = F.ceil(F.count(F.lit(1)) / HEAVY_ROWS).cast("int").alias("_parts")
+        self.heavy = rows.groupBy(*self.on).agg(parts).filter("_parts > 1").persist(StorageLevel.MEMORY_AND_DISK)
+        part = F.pmod(F.xxhash64(self.other), F.coalesce("_parts", F.lit(1)).cast("long")).cast("int")
+        dealt = rows.join(self.heavy, self.on, "left").withColumn("_part", part).drop("_parts")
+        self.rows = dealt.repartition(_partitions(rows), *self.on, "_part").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def join(self, parameters: DataFrame) -> DataFrame:
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+        sent = parameters.join(self.heavy, self.on, "left").withColumn("_part", parts).drop("_parts")
+        return self.rows.join(sent, [*self.on, "_part"]).drop("_part")
+
+    def release(self) -> None:
+        self.rows.unpersist()
+        self.heavy.unpersist()
 
 
 # ---------------------------------------------------------------- mean models
@@ -122,38 +144,38 @@ def fit_bias_model(train: DataFrame, sweeps: int = 10) -> BiasModel:
     """
     spark = train.sparkSession
     rows = train.select(USER, ITEM, RATING)
-    by_user, by_item = _by(rows, USER), _by(rows, ITEM)
+    by_user, by_item = _Kept(rows, USER), _Kept(rows, ITEM)
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(RATING).alias("m")).first()
     n, mean_r = int(total["n"]), float(total["m"])
-    users = cut_lineage(by_user.groupBy(USER).agg(F.count(F.lit(1)).alias("_nu")).withColumn("_bu", F.lit(0.0)))
-    items = cut_lineage(by_item.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_ni")).withColumn("_bi", F.lit(0.0)))
+    users = cut_lineage(rows.groupBy(USER).agg(F.count(F.lit(1)).alias("_nu")).withColumn("_bu", F.lit(0.0)))
+    items = cut_lineage(rows.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_ni")).withColumn("_bi", F.lit(0.0)))
     a = 0.0
     for _ in range(sweeps):
         su = users.agg(F.sum(F.col("_nu") * F.col("_bu"))).first()[0] or 0.0
         si = items.agg(F.sum(F.col("_ni") * F.col("_bi"))).first()[0] or 0.0
         a = mean_r - (su + si) / n
         users = cut_lineage(
-            by_item.join(items.select(ITEM, "_bi"), ITEM).groupBy(USER)
+            by_item.join(items.select(ITEM, "_bi")).groupBy(USER)
             .agg(F.count(F.lit(1)).alias("_nu"), (F.avg(F.col(RATING) - F.col("_bi")) - F.lit(a)).alias("_bu"))
         )
         items = cut_lineage(
-            by_user.join(users.select(USER, "_bu"), USER).groupBy(ITEM)
+            by_user.join(users.select(USER, "_bu")).groupBy(ITEM)
             .agg(F.count(F.lit(1)).alias("_ni"), (F.avg(F.col(RATING) - F.col("_bu")) - F.lit(a)).alias("_bi"))
         )
-    by_user.unpersist()
-    by_item.unpersist()
+    by_user.release()
+    by_item.release()
     return BiasModel(_params_table(spark, a, users, items))
 
 
-def baseline_epoch(by_user: DataFrame, by_item: DataFrame, mu: float, users: DataFrame,
+def baseline_epoch(by_user: _Kept, by_item: _Kept, mu: float, users: DataFrame,
                    reg_user: float, reg_item: float) -> tuple[DataFrame, DataFrame]:
     """One sweep of the shrunken baseline: bi = sum(r - mu - bu) / (reg_item + ni), then
     bu = sum(r - mu - bi) / (reg_user + nu). ``users`` holds the current bu."""
-    items = by_user.join(users, USER).groupBy(ITEM).agg(
+    items = by_user.join(users).groupBy(ITEM).agg(
         (F.sum(F.col(RATING) - F.lit(mu) - F.col("_bu")) / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("_bi")
     )
     items = cut_lineage(items)
-    users = by_item.join(items, ITEM).groupBy(USER).agg(
+    users = by_item.join(items).groupBy(USER).agg(
         (F.sum(F.col(RATING) - F.lit(mu) - F.col("_bi")) / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("_bu")
     )
     users = cut_lineage(users)
@@ -165,13 +187,13 @@ def fit_regularized_baseline(train: DataFrame, epochs: int = 3, reg_user: float
     spark = train.sparkSession
     rows = train.select(USER, ITEM, RATING)
     mu = float(rows.agg(F.avg(RATING)).first()[0])
-    by_user, by_item = _by(rows, USER), _by(rows, ITEM)
-    users = by_user.select(USER).distinct().withColumn("_bu", F.lit(0.0))
+    by_user, by_item = _Kept(rows, USER), _Kept(rows, ITEM)
+    users = rows.select(USER).distinct().withColumn("_bu", F.lit(0.0))
     items = None
     for _ in range(epochs):
         users, items = baseline_epoch(by_user, by_item, mu, users, reg_user, reg_item)
-    by_user.unpersist()
-    by_item.unpersist()
+    by_user.release()
+    by_item.release()
     return BiasModel(_params_table(spark, mu, users, items))
 
 
@@ -188,18 +210,16 @@ def fit_regularized_baseline_grid(train: DataFrame, grid: list[tuple[float, floa
         F.struct(F.lit(g).alias("_g"), F.lit(float(u)).alias("_ru"), F.lit(float(i)).alias("_ri"))
         for g, (u, i) in enumerate(grid)]))
     repeated = rows.select(USER, ITEM, RATING, points.alias("_p")).select(USER, ITEM, RATING, "_p.*")
-    n = _partitions(rows)
-    by_user = repeated.repartition(n, "_g", USER).persist(StorageLevel.MEMORY_AND_DISK)
-    by_item = repeated.repartition(n, "_g", ITEM).persist(StorageLevel.MEMORY_AND_DISK)
-    users = by_user.select("_g", USER).distinct().withColumn("_bu", F.lit(0.0))
+    by_user, by_item = _Kept(repeated, USER, ("_g",)), _Kept(repeated, ITEM, ("_g",))
+    users = repeated.select("_g", USER).distinct().withColumn("_bu", F.lit(0.0))
     items = None
     for _ in range(epochs):
-        items = cut_lineage(by_user.join(users, ["_g", USER]).groupBy("_g", ITEM).agg(
+        items = cut_lineage(by_user.join(users).groupBy("_g", ITEM).agg(
             (F.sum(F.col(RATING) - F.lit(mu) - F.col("_bu")) / (F.max("_ri") + F.count(F.lit(1)))).alias("_bi")))
-        users = cut_lineage(by_item.join(items, ["_g", ITEM]).groupBy("_g", USER).agg(
+        users = cut_lineage(by_item.join(items).groupBy("_g", USER).agg(
             (F.sum(F.col(RATING) - F.lit(mu) - F.col("_bi")) / (F.max("_ru") + F.count(F.lit(1)))).alias("_bu")))
-    by_user.unpersist()
-    by_item.unpersist()
+    by_user.release()
+    by_item.release()
     return mu, users, items
 
 
@@ -229,7 +249,7 @@ def fit_regularized_baseline_resumable(
         users = rows.select(USER).distinct().withColumn("_bu", F.lit(0.0))
         items = None
     if done < epochs:
-        by_user, by_item = _by(rows, USER), _by(rows, ITEM)
+        by_user, by_item = _Kept(rows, USER), _Kept(rows, ITEM)
         for k in range(done + 1, epochs + 1):
             users, items = baseline_epoch(by_user, by_item, mu, users, reg_user, reg_item)
             attempt = f"epoch={k}-{uuid.uuid4().hex}"
@@ -238,8 +258,8 @@ def fit_regularized_baseline_resumable(
             publish_text(spark, f"{checkpoint_dir}/epoch={k}.done", attempt)
             users = spark.read.parquet(f"{checkpoint_dir}/{attempt}/users")
             items = spark.read.parquet(f"{checkpoint_dir}/{attempt}/items")
-        by_user.unpersist()
-        by_item.unpersist()
+        by_user.release()
+        by_item.release()
     return _params_table(spark, mu, users, items).withColumn("epoch", F.lit(epochs))
 
 
