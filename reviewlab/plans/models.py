@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +21,14 @@ def _split(spark: SparkSession, data_dir: str):
 
 
 def linear_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear regression on concatenated user and item one-hot vectors (training codes; an
-    unseen side contributes 0) with a 1e-3 penalty on squared weights."""
+    """Linear regression on the one-hot encoded user and item with a 1e-3 penalty on squared weights,
+    scored on each user's last review. An unseen side contributes 0.
+
+    A factorization machine without factors is this model, and it keeps the weights in a table.
+    """
     train, valid = _split(spark, data_dir)
-    codes = features.factorize(train)
-    sizes = features.field_sizes(codes)
-    n_uid, n_pid = sizes.get(USER, 0), sizes.get(ITEM, 0)
-
-    def encode(df):
-        coded = features.add_codes(df, codes, {USER: "uid", ITEM: "pid"})
-        return features.one_hot_vector(coded, n_uid, n_pid)
-
-    lr = LinearRegression(featuresCol="features", labelCol="rating", regParam=1e-3, elasticNetParam=0.0,
-                          standardization=False, maxIter=200)
-    model = lr.fit(encode(train))
-    return model.transform(encode(valid)).select("reviewHash", "rating", "prediction")
+    model = factorization.fit_field_fm(train, [USER, ITEM], rank=0, epochs=2, reg_w=1e-3 * train.count(), sweeps=10)
+    return model.transform(valid).select("reviewHash", "rating", "prediction")
 
 
 def biased_mf(spark: SparkSession, data_dir: str) -> DataFrame:
