@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlab.functions.columns import parse_date, ratio
 from reviewlab.functions.text import combine_text as combine_text_expr
 from reviewlab.operators import cleaning, labels, ranking
+from reviewlab.operators.audit import broken_rules, rule_summary
 from reviewlab.plans.common import (
     DEDUPED_REVIEWS_SQL, LATEST_REVIEWS_SQL, RATING_PAIRS_SQL, query_pairs, train_reviews,
 )
@@ -261,3 +262,43 @@ SELECT seq, reviewHash, reviewerID, itemID, rating, try_strptime(reviewTime, '%m
        coalesce(categories[2][-1], '') AS cat2_child, qid
 FROM d LEFT JOIN q USING (itemID)
 """
+
+
+def audit_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts the raw reviews that break each rule. The failing rows, with the rules they break, and the
+    rows that pass every rule are written to separate tables."""
+    reviews = train_reviews(spark, data_dir)
+    newest = reviews.groupBy("reviewHash").agg(F.max("seq").alias("_newest"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("unixReviewTime") / 86400).cast("int"))
+    votes = (F.col("helpful.nHelpful"), F.col("helpful.outOf"))
+    rules = {
+        "superseded": F.coalesce(F.col("seq") >= F.col("_newest"), F.lit(True)),
+        "placeholder": F.coalesce(F.col("reviewHash") != "R0", F.lit(True)),
+        "rating": F.col("rating").between(1, 5),
+        "votes": (votes[0] >= 0) & (votes[1] >= votes[0]),
+        "date": F.col("reviewTime") == F.date_format(day, "MM dd, yyyy"),
+        "text": F.concat_ws("", "summary", "reviewText").rlike(r"[^ \t\r\n]"),
+        "categories": F.size(F.get("categories", F.lit(0))) > 0,
+        "class": F.col("categoryID").between(0, 4),
+    }
+    out = new_output_dir(spark, "audit_reviews_job")
+    broken_rules(reviews.join(newest, "reviewHash", "left"), rules).drop("_newest").withColumn("passed", F.size("broken") == 0).write.partitionBy(
+        "passed").parquet(f"{out}/reviews")
+    return rule_summary(spark.read.parquet(f"{out}/reviews"), rules)
+
+
+AUDIT_REVIEWS_SQL = """
+WITH f AS (
+  SELECT seq, unnest([
+    {'rule': 'superseded', 'fails': seq < max(seq) OVER (PARTITION BY reviewHash)},
+    {'rule': 'placeholder', 'fails': reviewHash = 'R0'},
+    {'rule': 'rating', 'fails': rating IS NULL OR isnan(rating) OR rating < 1 OR rating > 5},
+    {'rule': 'votes', 'fails': helpful.nHelpful IS NULL OR helpful.outOf IS NULL OR helpful.nHelpful < 0 OR helpful.outOf < 0 OR helpful.nHelpful > helpful.outOf},
+    {'rule': 'date', 'fails': reviewTime IS NULL OR reviewTime <> strftime(make_date((floor(unixReviewTime / 86400.0))::INT), '%m %d, %Y')},
+    {'rule': 'text', 'fails': trim(coalesce(summary, '') || coalesce(reviewText, ''), chr(32) || chr(9) || chr(10) || chr(13)) = ''},
+    {'rule': 'categories', 'fails': coalesce(len(categories[1]), 0) = 0},
+    {'rule': 'class', 'fails': categoryID IS NULL OR categoryID NOT BETWEEN 0 AND 4}]) AS r
+  FROM train_reviews)
+SELECT r.rule AS rule, count(*) FILTER (WHERE r.fails) AS failed, count(*) AS total, min(seq) FILTER (WHERE r.fails) AS first_seq
+FROM f GROUP BY r.rule
+"""

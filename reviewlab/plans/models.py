@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reviewlab.operators import cleaning, deep_fm as dfm, factorization, features, ratings, recommend as rec, splits
 from reviewlab.operators.evaluate import regression_metrics
-from reviewlab.plans.common import INTERACTION_COLUMNS, latest_train_reviews, query_pairs, train_reviews
-from reviewlab.plans.ratings import split_last_out
+from reviewlab.operators.ranking import backfill
+from reviewlab.plans.common import INTERACTION_COLUMNS, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews
+from reviewlab.plans.ratings import LLO_SQL, split_last_out
 from reviewlab.session import cut_lineage, new_output_dir
 from reviewlab.sources.files import write_pair_predictions
 
@@ -223,3 +224,73 @@ def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", F.concat(F.col(USER), F.lit("-"), F.col(ITEM)).alias("pair_key"), "prediction")
     write_pair_predictions(decided, f"{out}/submission")
     return decided
+
+
+def model_input_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded training, validation and query rows for a rating model that is trained elsewhere, written by
+    part, with the code table and the number of codes of every field.
+
+    A query's category is that of its item's first review. Missing codes come from the next query row that
+    has one."""
+    reviews = latest_train_reviews(spark, data_dir, [USER, ITEM, "rating", "categoryID"]).withColumn("categoryID", F.col("categoryID").cast("string"))
+    names = {USER: "uid", ITEM: "pid", "categoryID": "cid"}
+    out = new_output_dir(spark, "model_input_export_job")
+    features.factorize(reviews, tuple(names)).write.partitionBy("field").parquet(f"{out}/codes")
+    codes = spark.read.parquet(f"{out}/codes").select("field", F.col("value").cast("string").alias("value"), "code")
+    codes.groupBy("field").agg(F.count(F.lit(1)).alias("n_codes")).write.parquet(f"{out}/sizes")
+
+    coded = features.add_codes(splits.leave_last_out(reviews), codes, names)
+    category = coded.groupBy(ITEM).agg(F.min_by("cid", "seq").alias("cid"))
+    queries = features.add_codes(query_pairs(spark, data_dir), codes, {USER: "uid", ITEM: "pid"}).join(category, ITEM, "left")
+    filled = backfill(cut_lineage(queries.select("seq", *names.values())), list(names.values()))
+    rows = coded.select(F.col("split").alias("part"), "seq", *names.values(), F.col("rating").alias("label")).unionByName(
+        filled.select(F.lit("query").alias("part"), "seq", *(F.col(f"{c}_filled").alias(c) for c in names.values()), F.lit(None).cast("double").alias("label")))
+    rows.write.partitionBy("part").parquet(f"{out}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows").select(rows.columns)
+
+
+MODEL_INPUT_EXPORT_SQL = f"""
+WITH l AS ({LLO_SQL}),
+     u AS (SELECT reviewerID, row_number() OVER (ORDER BY min(seq), reviewerID) - 1 AS uid FROM l GROUP BY reviewerID),
+     i AS (SELECT itemID, row_number() OVER (ORDER BY min(seq), itemID) - 1 AS pid, arg_min(categoryID, seq) AS categoryID FROM l GROUP BY itemID),
+     c AS (SELECT categoryID, row_number() OVER (ORDER BY min(seq), categoryID) - 1 AS cid FROM l GROUP BY categoryID),
+     q AS (SELECT seq, uid, pid, cid FROM ({RATING_PAIRS_SQL}) LEFT JOIN u USING (reviewerID) LEFT JOIN i USING (itemID) LEFT JOIN c USING (categoryID))
+SELECT split AS part, seq, uid, pid, cid, rating AS label
+FROM l JOIN u USING (reviewerID) JOIN (SELECT itemID, pid FROM i) USING (itemID) JOIN c USING (categoryID)
+UNION ALL
+SELECT 'query', seq, first(uid IGNORE NULLS) OVER later, first(pid IGNORE NULLS) OVER later, first(cid IGNORE NULLS) OVER later, NULL
+FROM q WINDOW later AS (ORDER BY seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+
+def _factor_model(train: DataFrame):
+    return factorization.fit_field_fm(train, [USER, ITEM], rank=8, epochs=3)
+
+
+RATING_MODELS = {
+    "baseline": lambda train: ratings.fit_regularized_baseline(train, 3),
+    "factors": _factor_model,
+    "implicit_factors": lambda train: factorization.fit_implicit_mf(train, rank=8, epochs=2),
+    "item_mean": ratings.ItemMeanModel.fit,
+}
+
+
+def rating_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits every rating model on the same older reviews and chooses the one with the lowest error on each
+    user's newest review; the second newest are the test set. The chosen model is fitted again on all
+    reviews and scores every rating query; the submission is written in query order."""
+    reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
+    parts = splits.temporal_split_three(reviews, newest="validation").cache()
+    train, judged = parts.filter(F.col("split") == "train"), parts.filter(F.col("split").isin("validation", "test"))
+    sizes = {r["split"]: r["count"] for r in judged.groupBy("split").count().collect()}
+    found = []
+    for name, fit in RATING_MODELS.items():
+        scored = fit(train).transform(judged.select("split", USER, ITEM, "rating"))
+        errors = {r["split"]: r["rmse"] for r in regression_metrics(scored, by=["split"]).collect()}
+        found.append((name, sizes.get("validation", 0), errors.get("validation"), sizes.get("test", 0), errors.get("test")))
+    chosen = min(found, key=lambda r: (float("inf") if r[2] is None else r[2], r[0]))[0]
+
+    scored = RATING_MODELS[chosen](reviews).transform(query_pairs(spark, data_dir)).withColumn("pair_key", F.concat_ws("-", USER, ITEM))
+    write_pair_predictions(scored, f"{new_output_dir(spark, 'rating_model_selection_job')}/submission")
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in found],
+                                 "model string, n_validation long, validation_rmse double, n_test long, test_rmse double, chosen boolean")

@@ -247,3 +247,33 @@ WITH v AS (SELECT 'actual' AS set, rating AS value FROM ({LATEST_REVIEWS_SQL})
      h AS (SELECT set, value, count(*) AS n FROM v GROUP BY ALL)
 SELECT set, value, n, sum(n) OVER (PARTITION BY set ORDER BY value) / sum(n) OVER (PARTITION BY set) AS cum_share FROM h
 """
+
+
+def rating_error_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the shrunken baseline and of the item mean on each user's last review, by how many
+    earlier ratings the user and the item have."""
+    split = split_last_out(spark, data_dir).cache()
+    train, valid = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
+    scored = ratings.ItemMeanModel.fit(train).transform(ratings.fit_regularized_baseline(train, 3).transform(valid, "baseline"), "item_mean")
+    for key, name in (("reviewerID", "user"), ("itemID", "item")):
+        scored = scored.join(train.groupBy(key).agg(F.count(F.lit(1)).alias(f"_{name}")), key, "left").fillna(0, [f"_{name}"])
+
+    def mse(prediction: str):
+        return F.avg(F.pow(F.col(prediction) - F.col("rating"), 2)).alias(f"{prediction}_mse")
+
+    user = F.when(F.col("_user") <= 2, "0-2").when(F.col("_user") <= 5, "3-5").otherwise("6+").alias("user_history")
+    item = F.when(F.col("_item") <= 5, "0-5").otherwise("6+").alias("item_history")
+    found = scored.groupBy(user, item).agg(F.count(F.lit(1)).alias("n"), mse("baseline"), mse("item_mean"))
+    return found.withColumn("use_item_mean", F.col("item_mean_mse") < F.col("baseline_mse") - 1e-9)
+
+
+RATING_ERROR_BY_HISTORY_SQL = baseline_sweeps_sql(f"SELECT * FROM ({LLO_SQL}) WHERE split = 'train'", 3, 15, 10) + f""",
+v AS (SELECT rating, least(5, greatest(1, (SELECT mu FROM mu) + coalesce(bu, 0) + coalesce(bi, 0))) AS b,
+             coalesce(im, (SELECT mu FROM mu)) AS m, coalesce(nu, 0) AS nu, coalesce(ni, 0) AS ni
+      FROM (SELECT * FROM ({LLO_SQL}) WHERE split = 'validation') s LEFT JOIN u3 USING (reviewerID) LEFT JOIN i3 USING (itemID)
+           LEFT JOIN (SELECT reviewerID, count(*) AS nu FROM l GROUP BY reviewerID) USING (reviewerID)
+           LEFT JOIN (SELECT itemID, count(*) AS ni, avg(rating) AS im FROM l GROUP BY itemID) USING (itemID)),
+g AS (SELECT CASE WHEN nu <= 2 THEN '0-2' WHEN nu <= 5 THEN '3-5' ELSE '6+' END AS user_history,
+             CASE WHEN ni <= 5 THEN '0-5' ELSE '6+' END AS item_history, count(*) AS n,
+             avg((b - rating) ^ 2) AS baseline_mse, avg((m - rating) ^ 2) AS item_mean_mse FROM v GROUP BY ALL)
+SELECT *, item_mean_mse < baseline_mse - 1e-9 AS use_item_mean FROM g"""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.operators import cleaning, features, ratings, recommend as rec, splits, stats
-from reviewlab.operators.evaluate import precision_recall_at
+from reviewlab.operators.evaluate import precision_recall_at, purchase_rule_accuracy
 from reviewlab.operators.ordering import with_running_sum
 from reviewlab.plans.common import (
     INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, PURCHASE_PAIRS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
 )
 from reviewlab.plans.stats import SHUFFLED_HOLDOUT_SQL
+from reviewlab.session import cut_lineage
 from reviewlab.sources.tables import read_table
 
 USER, ITEM = "reviewerID", "itemID"
@@ -182,12 +183,17 @@ SELECT seq, score, (score >= 3.5)::INT AS prediction FROM s
 """
 
 
-def purchase_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """1 for items that, taken by falling review count, cover the first half of all reviews."""
-    counts = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS).groupBy(ITEM).agg(F.count(F.lit(1)).alias("_n"))
+def _volume_items(reviews: DataFrame) -> DataFrame:
+    """The items that, taken by falling review count, cover the first half of all reviews."""
+    counts = reviews.groupBy(ITEM).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     cum = with_running_sum(counts, [F.col("_n").desc(), F.col(ITEM)], "_n", "_cum")
-    top = cum.filter((F.col("_cum") - F.col("_n")) < 0.5 * total).select(ITEM, F.lit(1).alias("_top"))
+    return cum.filter((F.col("_cum") - F.col("_n")) < 0.5 * total).select(ITEM)
+
+
+def purchase_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 for items that, taken by falling review count, cover the first half of all reviews."""
+    top = _volume_items(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)).withColumn("_top", F.lit(1))
     pairs = _purchase_pairs(spark, data_dir)
     return pairs.join(top, ITEM, "left").select("seq", "pair_key", F.coalesce("_top", F.lit(0)).cast("int").alias("prediction"))
 
@@ -366,3 +372,19 @@ SELECT reviewHash, [uid, pid + (SELECT nu FROM n)] AS features, rating AS label
 def item_pearson_heavy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson neighbours of the items of ``heavy_reviews``, where one reviewer holds a third of the ratings."""
     return rec.item_pearson_with_dominant_reviewer(read_table(spark, data_dir, "heavy_reviews"))
+
+
+def compare_purchase_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of four purchase rules when half of the pairs are real purchases, on each user's last
+    review: the user's 50 recommendations, popular items by percentile or by volume, and well-rated items."""
+    split = splits.leave_last_out(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)).cache()
+    train, held = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "validation")
+    percentiles = stats.item_percentiles(stats.item_stats(train)).filter((F.col("count_pct") >= 0.8) & (F.col("n_ratings") >= 5))
+    rated = ratings.ItemMeanModel.fit(train).transform(split.select(ITEM).distinct()).filter(F.col("prediction") >= 4)
+    none = spark.createDataFrame([(rule, None) for rule in ("percentile", "volume", "rating")], "rule string, itemID string")
+    items = none
+    for rule, found in (("percentile", percentiles), ("volume", _volume_items(train)), ("rating", rated)):
+        items = items.unionByName(found.select(F.lit(rule).alias("rule"), ITEM))
+    lists = rec.recommend(train, rec.item_cosine(train), held, 50).select(F.lit("top_k").alias("rule"), USER, ITEM)
+    lists = lists.unionByName(spark.createDataFrame([("top_k", None, None)], lists.schema))
+    return purchase_rule_accuracy(train, held, cut_lineage(items), cut_lineage(lists))
