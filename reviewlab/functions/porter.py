@@ -1,154 +1,109 @@
-"""The Porter (1980) suffix-stripping stemmer, in the variant most English toolkits ship by
-default: words of one or two letters are left alone, a few irregular forms map to fixed stems,
-and steps 1a, 1b, 1c and 2 carry the usual extensions (e.g. 'ies' on four-letter words,
-'alli' handled before 'bli', 'fulli' and 'logi').
+"""Stems of English words by M. F. Porter's algorithm ("An algorithm for suffix stripping", 1980).
+
+Beyond the paper, words of one or two letters stay as they are, some irregular words have fixed
+stems, short words in -ies and -ied keep their e, and -ally, -fully and -logy are known suffixes.
 
 A per-word helper: the corpus job stems each distinct token once and joins the result back.
 """
 
 from __future__ import annotations
 
-# Irregular forms and the stem each one maps to.
+# Irregular words and their stems
 IRREGULAR = {
-    "skies": "sky", "sky": "sky",
-    "dying": "die", "lying": "lie", "tying": "tie",
-    "news": "news",
-    "innings": "inning", "inning": "inning",
-    "outings": "outing", "outing": "outing",
-    "cannings": "canning", "canning": "canning",
-    "howe": "howe",
-    "proceed": "proceed", "exceed": "exceed", "succeed": "succeed",
+    "skies": "sky", "sky": "sky", "dying": "die", "lying": "lie", "tying": "tie", "news": "news", "innings": "inning", "inning": "inning",
+    "outings": "outing", "outing": "outing", "cannings": "canning", "canning": "canning", "howe": "howe", "proceed": "proceed",
+    "exceed": "exceed", "succeed": "succeed",
 }
 
-VOWELS = "aeiou"
-
 
-def _cons(w: str, i: int) -> bool:
-    if w[i] in VOWELS:
-        return False
-    if w[i] == "y":
-        return True if i == 0 else not _cons(w, i - 1)
-    return True
+def _table(text: str) -> dict[str, str]:
+    """``suffix>replacement`` pairs; nothing after the sign removes the suffix."""
+    return dict(pair.split(">") for pair in text.split())
 
 
-def _measure(stem: str) -> int:
-    forms = "".join("c" if _cons(stem, i) else "v" for i in range(len(stem)))
-    return forms.count("vc")
+# The suffixes of the paper's steps 2, 3 and 4, each with what takes its place
+DERIVED = _table("""
+    ational>ate tional>tion enci>ence anci>ance izer>ize bli>ble entli>ent eli>e ousli>ous ization>ize ation>ate ator>ate alism>al
+    iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble fulli>ful""")
+ADJECTIVAL = _table("icate>ic ative> alize>al iciti>ic ical>ic ful> ness>")
+RESIDUAL = _table("al> ance> ence> er> ic> able> ible> ant> ement> ment> ent> sion>s tion>t ou> ism> ate> iti> ous> ive> ize>")
 
 
-def _has_vowel(stem: str) -> bool:
-    return any(not _cons(stem, i) for i in range(len(stem)))
+def _shape(letters: str) -> str:
+    """v for every vowel and c for every consonant. A y is a vowel after a consonant."""
+    shape = ""
+    for letter in letters:
+        shape += "v" if letter in "aeiou" or (letter == "y" and shape.endswith("c")) else "c"
+    return shape
 
 
-def _double_cons(w: str) -> bool:
-    return len(w) >= 2 and w[-1] == w[-2] and _cons(w, len(w) - 1)
+def _syllables(letters: str) -> int:
+    """The paper's measure m: how often a consonant follows a vowel."""
+    return _shape(letters).count("vc")
 
 
-def _cvc(w: str) -> bool:
-    if len(w) >= 3 and _cons(w, len(w) - 3) and not _cons(w, len(w) - 2) and _cons(w, len(w) - 1):
-        return w[-1] not in "wxy"
-    return len(w) == 2 and not _cons(w, 0) and _cons(w, 1)
+def _is_short(letters: str) -> bool:
+    """Whether a stem ends like "hop" or is like "at", so that a final e belongs to it."""
+    shape = _shape(letters)
+    return shape == "vc" or (shape.endswith("cvc") and letters[-1] not in "wxy")
 
 
-def _rules(word: str, rules) -> str:
-    """Apply the first rule whose suffix matches; its condition decides, later rules are skipped."""
-    for suffix, repl, cond in rules:
-        if suffix == "*d":
-            if _double_cons(word):
-                stem = word[:-2]
-                return stem + repl if cond is None or cond(stem) else word
-            continue
-        if word.endswith(suffix):
-            stem = word[: len(word) - len(suffix)]
-            return stem + repl if cond is None or cond(stem) else word
+def _exchange(word: str, table: dict[str, str], least: int) -> str:
+    """Replaces the longest suffix that ``table`` knows if at least ``least`` syllables are left."""
+    for cut in range(max(len(word) - 7, 0), len(word)):
+        put = table.get(word[cut:])
+        if put is not None:
+            # A single letter that stays, as in -sion and -tion, belongs to what is left.
+            left = word[:cut] + put if len(put) == 1 else word[:cut]
+            return word[:cut] + put if _syllables(left) >= least else word
     return word
 
 
-def _m_pos(stem: str) -> bool:
-    return _measure(stem) > 0
-
-
-def _m_gt1(stem: str) -> bool:
-    return _measure(stem) > 1
-
-
-def _step1a(w: str) -> str:
-    if w.endswith("ies") and len(w) == 4:
-        return w[:-3] + "ie"
-    return _rules(w, [("sses", "ss", None), ("ies", "i", None), ("ss", "ss", None), ("s", "", None)])
-
-
-def _step1b(w: str) -> str:
-    if w.endswith("ied"):
-        return w[:-3] + ("ie" if len(w) == 4 else "i")
-    if w.endswith("eed"):
-        stem = w[:-3]
-        return stem + "ee" if _measure(stem) > 0 else w
-    for suffix in ("ed", "ing"):
-        if w.endswith(suffix) and _has_vowel(w[: -len(suffix)]):
-            stem = w[: -len(suffix)]
-            return _rules(stem, [
-                ("at", "ate", None), ("bl", "ble", None), ("iz", "ize", None),
-                ("*d", stem[-1:], lambda s: stem[-1:] not in ("l", "s", "z")),
-                ("", "e", lambda s: _measure(s) == 1 and _cvc(s)),
-            ])
-    return w
-
-
-def _step1c(w: str) -> str:
-    return _rules(w, [("y", "i", lambda s: len(s) > 1 and _cons(s, len(s) - 1))])
-
-
-def _step2(w: str) -> str:
-    if w.endswith("alli") and _m_pos(w[:-4]):
-        return _step2(w[:-4] + "al")
-    return _rules(w, [
-        ("ational", "ate", _m_pos), ("tional", "tion", _m_pos), ("enci", "ence", _m_pos), ("anci", "ance", _m_pos),
-        ("izer", "ize", _m_pos), ("bli", "ble", _m_pos), ("alli", "al", _m_pos), ("entli", "ent", _m_pos),
-        ("eli", "e", _m_pos), ("ousli", "ous", _m_pos), ("ization", "ize", _m_pos), ("ation", "ate", _m_pos),
-        ("ator", "ate", _m_pos), ("alism", "al", _m_pos), ("iveness", "ive", _m_pos), ("fulness", "ful", _m_pos),
-        ("ousness", "ous", _m_pos), ("aliti", "al", _m_pos), ("iviti", "ive", _m_pos), ("biliti", "ble", _m_pos),
-        ("fulli", "ful", _m_pos), ("logi", "log", lambda s: _m_pos(w[:-3])),
-    ])
-
-
-def _step3(w: str) -> str:
-    return _rules(w, [
-        ("icate", "ic", _m_pos), ("ative", "", _m_pos), ("alize", "al", _m_pos), ("iciti", "ic", _m_pos),
-        ("ical", "ic", _m_pos), ("ful", "", _m_pos), ("ness", "", _m_pos),
-    ])
-
-
-def _step4(w: str) -> str:
-    return _rules(w, [
-        ("al", "", _m_gt1), ("ance", "", _m_gt1), ("ence", "", _m_gt1), ("er", "", _m_gt1), ("ic", "", _m_gt1),
-        ("able", "", _m_gt1), ("ible", "", _m_gt1), ("ant", "", _m_gt1), ("ement", "", _m_gt1), ("ment", "", _m_gt1),
-        ("ent", "", _m_gt1), ("ion", "", lambda s: _measure(s) > 1 and s[-1:] in ("s", "t")), ("ou", "", _m_gt1),
-        ("ism", "", _m_gt1), ("ate", "", _m_gt1), ("iti", "", _m_gt1), ("ous", "", _m_gt1), ("ive", "", _m_gt1),
-        ("ize", "", _m_gt1),
-    ])
+def _singular(word: str) -> str:
+    if word.endswith("ies"):
+        return word[:-1] if len(word) == 4 else word[:-2]
+    if word.endswith("sses"):
+        return word[:-2]
+    return word[:-1] if word.endswith("s") and not word.endswith("ss") else word
 
 
-def _step5a(w: str) -> str:
-    if w.endswith("e"):
-        stem = w[:-1]
-        m = _measure(stem)
-        if m > 1 or (m == 1 and not _cvc(stem)):
-            return stem
-    return w
+def _present(word: str) -> str:
+    """Takes off -ed and -ing and mends what is left."""
+    if word.endswith("ied"):
+        return word[:-1] if len(word) == 4 else word[:-2]
+    if word.endswith("eed"):
+        return word[:-1] if _syllables(word[:-3]) else word
+    left = word.removesuffix("ed") if word.endswith("ed") else word.removesuffix("ing")
+    if left == word or "v" not in _shape(left):
+        return word
+    if left.endswith(("at", "bl", "iz")):
+        return left + "e"
+    if left[-2:-1] == left[-1] and _shape(left).endswith("c"):
+        return left if left[-1] in "lsz" else left[:-1]
+    return left + "e" if _syllables(left) == 1 and _is_short(left) else left
 
 
-def _step5b(w: str) -> str:
-    return _rules(w, [("ll", "l", lambda s: _measure(w[:-1]) > 1)])
+def _without_final_letter(word: str) -> str:
+    """Takes off a final e that the stem doesn't need, then one l of two."""
+    if word.endswith("e"):
+        syllables = _syllables(word[:-1])
+        if syllables > 1 or (syllables == 1 and not _is_short(word[:-1])):
+            word = word[:-1]
+    return word[:-1] if word.endswith("ll") and _syllables(word[:-1]) > 1 else word
 
 
 def stem(word: str) -> str:
-    """Porter stem of the lower-cased word."""
-    w = word.lower()
-    if w in IRREGULAR:
-        return IRREGULAR[w]
-    if len(w) <= 2:
-        return w
-    for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b):
-        w = step(w)
-    return w
+    """The stem of a word, in lower case."""
+    word = word.lower()
+    if word in IRREGULAR or len(word) <= 2:
+        return IRREGULAR.get(word, word)
+    word = _present(_singular(word))
+    if word.endswith("y") and len(word) > 2 and _shape(word[:-1]).endswith("c"):
+        word = word[:-1] + "i"
+    if word.endswith("alli") and _syllables(word[:-4]):
+        word = word[:-2]
+    if word.endswith("logi"):
+        word = word[:-1] if _syllables(word[:-3]) else word
+    else:
+        word = _exchange(word, DERIVED, 1)
+    return _without_final_letter(_exchange(_exchange(word, ADJECTIVAL, 1), RESIDUAL, 2))
