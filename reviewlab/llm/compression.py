@@ -16,15 +16,19 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-# (shortest length in bytes, lowest ratio, highest ratio), compressed size over size
+# (shortest length in bytes, lowest ratio, highest ratio), compressed size over size. From 200 bytes on, about
+# 1 % of the documents labelled good compress better than the lowest ratio; none reaches the highest one. Long texts repeat more of their own words,
+# so beyond 16,384 bytes it is mostly the chunks that tell.
 BANDS = (
     (0, 0.00, 9.00),
     (100, 0.40, 1.20),
-    (200, 0.40, 0.95),
-    (400, 0.36, 0.85),
-    (800, 0.33, 0.78),
-    (1600, 0.30, 0.72),
-    (4096, 0.28, 0.68),
+    (200, 0.59, 0.95),
+    (400, 0.535, 0.85),
+    (800, 0.49, 0.78),
+    (1600, 0.455, 0.72),
+    (4096, 0.41, 0.68),
+    (16_384, 0.37, 0.68),
+    (65_536, 0.32, 0.68),
 )
 CHUNK_BYTES = 4096
 # Of 560 longer documents labelled good, one has any bad part; labelled bad ones are bad throughout or not at all.
