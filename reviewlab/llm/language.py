@@ -58,7 +58,8 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without any letter."""
         counts = Counter(_LETTERS.findall((text or "").lower()))
-        if not counts or not self.languages:
+        # The pattern also takes signs such as ² and ½, which are no letters.
+        if not self.languages or not any(c.isalpha() for word in counts for c in word):
             return UNKNOWN, 0.0
         total = list(self.prior)
         for word, n in counts.items():
