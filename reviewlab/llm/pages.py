@@ -9,6 +9,7 @@ keeps the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -92,7 +93,9 @@ _BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cent
            "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head",
            "header", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary",
            "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
-_SIDE_TAGS = {"nav", "aside", "footer", "form", "menu", "dialog"}
+# Their content is text to a parser, so that an end tag is the only way out of them
+_RAW = {"script", "style", "title", "textarea", "iframe"}
+_SIDE_TAGS = {"nav", "aside", "footer", "menu", "dialog"}
 _SIDE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "form", "dialog", "alert", "menu"}
 _SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banner|nav|navbar|navigation|menu|"
@@ -118,27 +121,49 @@ def _side_mark(tag: str, attrs: dict[str, str | None], in_article: bool) -> int:
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, words, words in links, in article, in side part) of every block."""
+    """Collects (text, words, words in links, in article, in side part, number of its form) of every block.
 
-    def __init__(self) -> None:
+    ``shown`` numbers the skipped elements whose content counts after all, since they are never closed.
+    """
+
+    def __init__(self, shown: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self._open: list[tuple[str, bool, int]] = []
+        self.blocks: list[tuple[str, int, int, bool, bool, int]] = []
+        self._shown = shown
+        self._open: list[tuple[str, bool, int, int]] = []
         self._text: list[str] = []
         self._linked: list[str] = []
-        self._links = 0
+        self._links = self._forms = self._starts = 0
         self._skipped: list[str] = []
+        self._numbers: list[int] = []
+        self._left: set[int] = set()
+
+    def never_closed(self) -> frozenset[int]:
+        return frozenset(self._left | {n for tag, n in zip(self._skipped, self._numbers) if tag not in _RAW})
+
+    def _inside(self) -> tuple[str, bool, int, int]:
+        return self._open[-1] if self._open else ("", False, 0, 0)
+
+    def _end_skip(self, tag: str) -> None:
+        first = self._skipped.index(tag)
+        del self._skipped[first:], self._numbers[first:]
 
     def end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, article, side = self._open[-1] if self._open else ("", False, 0)
-            self.blocks.append((text, len(text.split()), len(" ".join(self._linked).split()), article, side > 0))
+            _, article, side, form = self._inside()
+            self.blocks.append((text, len(text.split()), len(" ".join(self._linked).split()), article, side > 0, form))
         self._text, self._linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SKIPPED:
-            self._skipped.append(tag)
+            self._starts += 1
+            if tag == "button" and tag in self._skipped:  # buttons don't nest, so the first was left open
+                self._left.add(self._numbers[self._skipped.index(tag)])
+                self._end_skip(tag)
+            if self._starts not in self._shown:
+                self._skipped.append(tag)
+                self._numbers.append(self._starts)
         elif tag == "a":
             self._links = 1
         elif tag == "br":
@@ -150,12 +175,15 @@ class _Blocks(HTMLParser):
             self._open.pop()
         if tag in _VOID:
             return
-        _, article, side = self._open[-1] if self._open else ("", False, 0)
+        _, article, side, form = self._inside()
+        if tag == "form":
+            self._forms += 1
+            form = self._forms
         if tag == "main" or (tag == "article" and side < 2):
-            side = 0
+            side = form = 0
         elif tag not in ("html", "body", "article"):
             side = max(side, _side_mark(tag, dict(attrs), article))
-        self._open.append((tag, article or tag in ("article", "main"), side))
+        self._open.append((tag, article or tag in ("article", "main"), side, form))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -164,7 +192,7 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._skipped:
-            del self._skipped[self._skipped.index(tag) :]
+            self._end_skip(tag)
         elif tag == "a":
             self._links = 0
         elif tag in _BLOCKS and not self._skipped:
@@ -217,19 +245,31 @@ def default_tree() -> Node:
     return fit_tree(table[:, :-1], table[:, -1])
 
 
+def _parsed(html: str, shown: frozenset[int] = frozenset()) -> _Blocks:
+    parser = _Blocks(shown)
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    return parser
+
+
 def main_text(html: str | None, tree: Node | None = None) -> str:
     """The kept blocks in page order, joined by an empty line; '' for a null or empty page."""
     if not html:
         return ""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    about = [(words, links / words) for _, words, links, _, _ in parser.blocks]
+    parser = _parsed(html)
+    if unclosed := parser.never_closed():
+        parser = _parsed(html, unclosed)
+    about = [(words, links / words) for _, words, links, *_ in parser.blocks]
     around = [(0, 0.0), *about, (0, 0.0)]
+    # A form with most of the page's words wraps the page; others are parts beside the text.
+    in_form = Counter()
+    for _, words, _, _, _, form in parser.blocks:
+        in_form[form] += words
+    wrapper = {form for form, words in in_form.items() if form == 0 or 2 * words > in_form.total()}
     kept = []
-    for i, (text, _, _, article, side) in enumerate(parser.blocks):
-        features, node = (*about[i], *around[i], *around[i + 2], article, side), tree or default_tree()
+    for i, (text, _, _, article, side, form) in enumerate(parser.blocks):
+        features, node = (*about[i], *around[i], *around[i + 2], article, side or form not in wrapper), tree or default_tree()
         while node.feature >= 0:
             node = node.low if features[node.feature] <= node.limit else node.high
         if node.share >= 0.5:
