@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlab.operators import cleaning, features, ratings, recommend as rec, splits, stats
 from reviewlab.operators.evaluate import precision_recall_at, purchase_rule_accuracy
 from reviewlab.operators.ordering import with_running_sum
+from reviewlab.plans.cleaning import PREPARE_REVIEWS_SQL
 from reviewlab.plans.common import (
     INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, PURCHASE_PAIRS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
 )
@@ -148,6 +149,16 @@ def purchase_by_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "pair_key", F.coalesce("_hit", F.lit(0)).cast("int").alias("prediction"))
 
 
+PURCHASE_BY_TOP_K_SQL = f"""
+WITH q AS (SELECT *, reviewerID || '-' || itemID AS pair_key FROM ({PURCHASE_PAIRS_SQL})),
+     r AS (SELECT reviewerID, itemID FROM ({RECOMMEND_ITEMS_SQL})),
+     e AS (SELECT reviewerID, itemID FROM train_reviews WHERE reviewHash IS DISTINCT FROM 'R0'),
+     p AS (SELECT itemID FROM e GROUP BY itemID ORDER BY count(DISTINCT reviewerID) DESC, itemID LIMIT 50)
+SELECT seq, pair_key, coalesce((reviewerID, itemID) IN (SELECT (reviewerID, itemID) FROM r)
+       OR (reviewerID NOT IN (SELECT reviewerID FROM e) AND itemID IN (SELECT itemID FROM p)), false)::INT AS prediction FROM q
+"""
+
+
 def purchase_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 for items in the top fifth by review count with at least five reviews."""
     pct = stats.item_percentiles(stats.item_stats(latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)))
@@ -315,6 +326,13 @@ def field_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.field_features(coded, fields).select("reviewHash", "features", F.col("rating").alias("label"))
 
 
+FIELD_FEATURES_SQL = f"""
+WITH t AS ({TASK_VIEW_SQL}), n AS (SELECT max(uid) + 1 AS nu, max(pid) + 1 AS np FROM t)
+SELECT reviewHash, [uid, nu + pid, nu + np + categoryID, nu + np + 5 + qid]::BIGINT[] AS features, t.rating AS label
+FROM t JOIN (SELECT reviewHash, categoryID, qid FROM ({PREPARE_REVIEWS_SQL})) USING (reviewHash), n
+"""
+
+
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = latest_train_reviews(spark, data_dir, INTERACTION_COLUMNS)
     codes = features.factorize(reviews)
@@ -339,7 +357,7 @@ def rating_task_dataset() -> "TaskDataset":
     from reviewlab.operators.dataset import TaskDataset
 
     def preprocess(df: DataFrame) -> DataFrame:
-        latest = cleaning.latest_reviews(df)
+        latest = cleaning.latest_reviews(df, columns=INTERACTION_COLUMNS)
         codes = features.factorize(latest)
         n_users = features.field_sizes(codes).get(USER, 0)
         coded = features.add_codes(latest, codes, {USER: "uid", ITEM: "pid"})

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from reviewlab.operators.evaluate import purchase_rule_accuracy
+from reviewlab.operators.evaluate import precision_recall_at, purchase_rule_accuracy
 from reviewlab.plans import cleaning, models, ratings, recommend
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
@@ -14,6 +14,8 @@ from tests.oracle import assert_same, duck
 CASES = {
     "audit": (cleaning.audit_reviews_job, cleaning.AUDIT_REVIEWS_SQL),
     "export": (models.model_input_export_job, models.MODEL_INPUT_EXPORT_SQL),
+    "top_k": (recommend.purchase_by_top_k, recommend.PURCHASE_BY_TOP_K_SQL),
+    "field_features": (recommend.field_features, recommend.FIELD_FEATURES_SQL),
     "error_by_history": (ratings.rating_error_by_history, ratings.RATING_ERROR_BY_HISTORY_SQL),
 }
 
@@ -59,3 +61,13 @@ def test_comparison_and_selection_jobs(spark, sf01):
     found = {r["model"]: r for r in models.rating_model_selection_job(spark, sf01).collect()}
     assert [m for m, r in found.items() if r["chosen"]] == [min(found, key=lambda m: (found[m]["validation_rmse"], m))]
     assert set(found) == {"item_mean", "baseline", "factors", "implicit_factors"}
+
+
+def test_precision_and_recall_at_cutoffs(spark):
+    recs = [("m", "a", "i1", 1), ("m", "a", "i2", 2), ("m", "a", "i3", 3), ("m", "b", "i9", 1), ("m", "c", "i1", 1)]
+    held = [("a", "i1"), ("a", "i3"), ("a", "i3"), ("b", "i1"), ("d", "i2")]
+    found = precision_recall_at(spark.createDataFrame(recs, "model string, reviewerID string, itemID string, pos int"),
+                                spark.createDataFrame(held, "reviewerID string, itemID string"), ["m", "none"], (1, 3))
+    got = {(r["model"], r["cutoff"]): (r["precision"], r["recall"], r["n_users"]) for r in found.collect()}
+    assert got == {("m", 1): (pytest.approx(1 / 3), pytest.approx(0.5 / 3), 3), ("m", 3): (pytest.approx(2 / 9), pytest.approx(1 / 3), 3),
+                   ("none", 1): (0, 0, 3), ("none", 3): (0, 0, 3)}
