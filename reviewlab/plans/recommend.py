@@ -14,7 +14,6 @@ from reviewlab.plans.cleaning import PREPARE_REVIEWS_SQL
 from reviewlab.plans.common import (
     INTERACTION_COLUMNS, LATEST_REVIEWS_SQL, PURCHASE_PAIRS_SQL, RATING_PAIRS_SQL, latest_train_reviews, query_pairs, train_reviews,
 )
-from reviewlab.plans.stats import SHUFFLED_HOLDOUT_SQL
 from reviewlab.session import cut_lineage
 from reviewlab.sources.tables import read_table
 
