@@ -80,7 +80,8 @@ def _anchor_rows(length: int, gram: int):
 
 
 def _string_rows(length: int):
-    """Every string that the listed ranges of starts stand for; ``single`` goes with its range."""
+    """Every string that the listed ranges of starts stand for; ``single`` goes with its range. Only the places
+    of single ones are given, the others just count."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ranges = batch.column("ranges").to_pylist()
@@ -89,11 +90,11 @@ def _string_rows(length: int):
                          for i in range(first, last) for r in ranges[i]]
                 row, low, count, single = (np.array(c, dtype=np.int64) for c in zip(*found))
                 starts = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                row = np.repeat(row, count)
+                row, single = np.repeat(row, count), np.repeat(single, count) == 1
                 strings = _Digests(data).of(starts, starts + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).take(pa.array(row)) for c in ROW_KEY), pa.array(strings),
-                     pa.array((starts - offsets[row - first]).astype(np.int32)), pa.array(np.repeat(single, count) == 1)],
+                    [*(pa.array(np.where(single, batch.column(c).to_numpy()[row], 0)) for c in ROW_KEY), pa.array(strings),
+                     pa.array(np.where(single, starts - offsets[row - first], 0).astype(np.int32)), pa.array(single)],
                     [*ROW_KEY, "string", "start", "single"])
 
     return run
@@ -140,7 +141,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRA
 
     looked_at = contexts.filter("differs").groupBy("place._key", "place._check").agg(F.collect_list(F.struct(
         "place.low", "place.high", (F.col("n") == 1).cast("int").alias("single"))).alias("ranges"))
-    strings = keyed.join(looked_at, ROW_KEY).select(*ROW_KEY, "text", "ranges").mapInArrow(
+    # Reads the same columns as the last join, so that both share one shuffle of the texts.
+    strings = keyed.join(looked_at, ROW_KEY).select("doc_id", "text", *ROW_KEY, "ranges").mapInArrow(
         _string_rows(length), "_key long, _check int, string long, start int, single boolean")
     single = strings.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("string"))).filter("single and n > 1").select(
         *ROW_KEY, F.col("start").alias("low"), F.col("start").alias("high"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from reviewlab.llm import decontaminate, line_runs, near_duplicates, repeated_spans
@@ -138,3 +139,14 @@ def test_benchmark_passages_match_a_scan(spark, odd_docs, odd_rows):
     lambda docs: decontaminate.find_contamination(docs, docs.selectExpr("doc_id as item_id", "text"))])
 def test_empty_tables_give_empty_results(no_docs, operator):
     assert operator(no_docs).collect() == []
+
+
+def test_strings_that_only_count_carry_no_place():
+    text = "".join(chr(97 + i * i % 23) for i in range(30))
+    ranges = [{"low": 2, "high": 3, "single": 1}, {"low": 5, "high": 6, "single": 0}]
+    kind = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32()), ("single", pa.int32())]))
+    batch = pa.RecordBatch.from_arrays([pa.array([text]), pa.array([7]), pa.array([8], pa.int32()), pa.array([ranges], kind)],
+                                       ["text", "_key", "_check", "ranges"])
+    found = next(repeated_spans._string_rows(10)(iter([batch]))).to_pydict()
+    assert found["single"] == [True, True, False, False]
+    assert (found["_key"], found["_check"], found["start"]) == ([7, 7, 0, 0], [8, 8, 0, 0], [2, 3, 0, 0])
