@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.functions.text import tokens as tokens_expr
+from reviewlab.operators.lookup import looked_up
 from reviewlab.operators.ordering import with_position
 
 PAD, UNK = "<pad>", "<unk>"
@@ -49,20 +50,15 @@ def sorted_vocabulary(df: DataFrame, tokens: str, first_id: int = 1) -> DataFram
 
 def encode_tokens(df: DataFrame, key: str, tokens: str, vocab: DataFrame, unknown_id: int = 1, name: str = "ids") -> DataFrame:
     """Token ids in text order with repeats; tokens absent from ``vocab`` get ``unknown_id``."""
-    exploded = df.select(key, F.posexplode(tokens).alias("_p", "term"))
-    coded = exploded.join(vocab.select("term", "term_id"), "term", "left").select(
-        key, "_p", F.coalesce("term_id", F.lit(unknown_id)).alias("_id"))
-    grouped = coded.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_p", "_id"))).alias("_s"))
-    ids = grouped.select(key, F.transform("_s", lambda s: s["_id"]).alias(name))
-    return df.select(key).join(ids, key, "left").withColumn(
-        name, F.coalesce(F.col(name), F.array().cast("array<int>")))
+    return looked_up(df, key, tokens, vocab.select("term", "term_id"), "term",
+                     F.array(F.coalesce("term_id", F.lit(unknown_id))), name, how="left")
 
 
 def term_id_sets(df: DataFrame, key: str, tokens: str, vocab: DataFrame, name: str = "term_ids") -> DataFrame:
     """Sorted distinct vocabulary ids present in each document ([] when none)."""
-    exploded = df.select(key, F.explode(tokens).alias("term")).distinct()
-    ids = exploded.join(vocab, "term").groupBy(key).agg(F.sort_array(F.collect_set("term_id")).alias(name))
-    return df.select(key).join(ids, key, "left").withColumn(name, F.coalesce(F.col(name), F.array().cast("array<int>")))
+    terms = df.select(key, F.array_distinct(tokens).alias("_terms"))
+    ids = looked_up(terms, key, "_terms", vocab, "term", F.array("term_id"), name)
+    return ids.withColumn(name, F.array_sort(F.array_distinct(name)))
 
 
 def pad_sequences(df: DataFrame, ids: str, length: int, start_id: int | None = None, end_id: int | None = None,
