@@ -106,11 +106,7 @@ def stem_dictionary(df: DataFrame, tokens: str) -> DataFrame:
 
 def apply_dictionary(df: DataFrame, key: str, tokens: str, dictionary: DataFrame, name: str = "stems") -> DataFrame:
     """Replace every token by its dictionary entry, keeping text order and repeats."""
-    exploded = df.select(key, F.posexplode(tokens).alias("_p", "token"))
-    mapped = exploded.join(dictionary, "token", "left").groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("_p", F.coalesce("stem", "token").alias("_s")))).alias("_l"))
-    out = mapped.select(key, F.transform("_l", lambda x: x["_s"]).alias(name))
-    return df.select(key).join(out, key, "left").withColumn(name, F.coalesce(F.col(name), F.array().cast("array<string>")))
+    return looked_up(df, key, tokens, dictionary, "token", F.array(F.coalesce("stem", "token")), name, how="left")
 
 
 # Punctuation split off as its own word: ASCII symbol ranges and every Unicode punctuation character.

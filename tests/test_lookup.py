@@ -39,3 +39,10 @@ def test_term_id_sets_hold_known_terms_once(docs, vocab):
 def test_encode_tokens_keeps_order_and_repeats(docs, vocab):
     found = text.encode_tokens(docs, "id", "words", vocab, unknown_id=9)
     assert rows(found) == sorted([(1, [2, 9, 1, 2]), (2, []), (3, []), (None, []), (4, [1, 3]), (4, [1, 3])], key=str)
+
+
+def test_stems_replace_tokens_without_a_row_per_token(spark, docs):
+    stems = spark.createDataFrame([("a", "A"), ("b", "B")], "token string, stem string")
+    found = text.apply_dictionary(docs.filter("id < 4"), "id", "words", stems)
+    assert rows(found) == [(1, ["B", "x", "A", "B"]), (2, []), (3, [])]
+    assert "collect_list" not in plan(found)
