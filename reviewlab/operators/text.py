@@ -157,9 +157,6 @@ def encode_subwords(df: DataFrame, key: str, text_col: str, vocab: DataFrame, un
                     max_chars: int = 100, name: str = "piece_ids") -> DataFrame:
     """Word-piece ids of each text in order (no start or end markers)."""
     unk_id = vocab.filter(F.col("piece") == unk_piece).select("piece_id").first()[0]
-    words = df.select(key, F.posexplode(pre_tokenize(F.col(text_col))).alias("_wp", "word"))
-    pieces = word_pieces(words, vocab, unk_id, max_chars)
-    flat = words.join(pieces, "word").select(key, "_wp", F.posexplode("piece_ids").alias("_pp", "_id"))
-    grouped = flat.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_wp", "_pp", "_id"))).alias("_l"))
-    out = grouped.select(key, F.transform("_l", lambda x: x["_id"]).alias(name))
-    return df.select(key).join(out, key, "left").withColumn(name, F.coalesce(F.col(name), F.array().cast("array<int>")))
+    texts = df.select(key, pre_tokenize(F.col(text_col)).alias("_words"))
+    pieces = word_pieces(texts.select(F.explode("_words").alias("word")), vocab, unk_id, max_chars)
+    return looked_up(texts, key, "_words", pieces, "word", F.col("piece_ids"), name)

@@ -46,3 +46,11 @@ def test_stems_replace_tokens_without_a_row_per_token(spark, docs):
     found = text.apply_dictionary(docs.filter("id < 4"), "id", "words", stems)
     assert rows(found) == [(1, ["B", "x", "A", "B"]), (2, []), (3, [])]
     assert "collect_list" not in plan(found)
+
+
+def test_word_pieces_replace_words_without_a_row_per_word(spark):
+    pieces = spark.createDataFrame([("[UNK]", 0), ("ab", 1), ("##c", 2), ("a", 3)], "piece string, piece_id int")
+    texts = spark.createDataFrame([(1, "abc a zz ABC"), (2, None)], "id long, t string")
+    found = text.encode_subwords(texts, "id", "t", pieces)
+    assert rows(found) == [(1, [1, 2, 3, 0, 1, 2]), (2, [])]
+    assert "posexplode" not in plan(found)
