@@ -54,3 +54,12 @@ def test_word_pieces_replace_words_without_a_row_per_word(spark):
     found = text.encode_subwords(texts, "id", "t", pieces)
     assert rows(found) == [(1, [1, 2, 3, 0, 1, 2]), (2, [])]
     assert "posexplode" not in plan(found)
+
+
+def test_class_scores_add_up_weights_without_a_row_per_term(spark):
+    sets = spark.createDataFrame([(1, [1, 2]), (2, [])], "id long, terms array<int>")
+    weights = spark.createDataFrame([(0, 1, 5), (1, 1, -1), (1, 2, 4)], "class int, term_id int, w int")
+    bias = spark.createDataFrame([(0, 0), (1, 1)], "class int, b long")
+    found = classify.score_with_weights(sets, "id", "terms", weights, bias)
+    assert rows(found) == [(1, 0, 5), (1, 1, 4), (2, 0, 0), (2, 1, 1)]
+    assert "Join" not in plan(found.filter("id > 0")).split("FlatMapCoGroupsInArrow")[0]
