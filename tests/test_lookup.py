@@ -63,3 +63,12 @@ def test_class_scores_add_up_weights_without_a_row_per_term(spark):
     found = classify.score_with_weights(sets, "id", "terms", weights, bias)
     assert rows(found) == [(1, 0, 5), (1, 1, 4), (2, 0, 0), (2, 1, 1)]
     assert "Join" not in plan(found.filter("id > 0")).split("FlatMapCoGroupsInArrow")[0]
+
+
+def test_shuffled_holdout_ranks_only_keys(spark):
+    reviews = spark.range(50).select(F.concat(F.lit("R"), "id").alias("reviewHash"), F.repeat(F.lit("long text "), 20).alias("text"))
+    split = holdout_split(reviews, 0.25, shuffle=True, seed=1)
+    assert split.filter("split = 'holdout'").count() == 13
+    assert "Window" not in plan(split)
+    twice = holdout_split(reviews.withColumn("reviewHash", F.lit("R1")), 0.25, shuffle=True, seed=1)
+    assert twice.filter("split = 'holdout'").count() == 13
