@@ -4,6 +4,8 @@ code, a code only in the scored rows)."""
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +110,24 @@ def test_job_scores_every_held_out_review(spark):
     run = max(glob.glob(f"{shared_dir(spark)}/reviewlab/deep_fm/*"), key=os.path.getmtime)
     assert [r["epoch"] for r in spark.read.parquet(f"{run}/metrics").orderBy("epoch").collect()] == [1, 2]
     assert all(os.path.isdir(f"{run}/parameters/epoch={e}/{part}") for e in (1, 2) for part in ("codes", "dense"))
+
+
+def test_a_step_costs_little_more_than_its_matrix_products():
+    """Training time is the number of mini-batches times that of one."""
+    arch, rng = dfm.Architecture(3, 32, mlp_dims=(8,), cross_sizes=(64, 64)), np.random.default_rng(0)
+    p, emb, lin = dfm.init_dense(arch, 3.0, seed=2), rng.normal(0, 1, (256, 3, 32)), np.zeros((256, 3))
+    weights, inputs = p["cin_w1"], rng.normal(0, 1, (256, 192, 32))
+
+    def fastest(run):
+        times = []
+        for _ in range(5):
+            start = time.perf_counter()
+            run()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    def step():
+        y, cache = dfm.forward(arch, p, emb, lin)
+        dfm.backward(arch, p, cache, y)
+
+    assert fastest(step) < 35 * fastest(lambda: weights @ inputs)
