@@ -6,9 +6,10 @@ import ast
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlab.plans import cleaning, ingest
-from reviewlab.sources import review_lines
+from reviewlab.sources import files, review_lines
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -105,3 +106,13 @@ def test_any_line_is_accepted_or_rejected(spark):
     lines = spark.createDataFrame(list(enumerate([repr(good), *bad])), "line_no long, line string")
     parsed = {r.line_no: r.accepted for r in review_lines.parse_review_lines(lines).collect()}
     assert parsed == {i: i == 0 for i in range(len(bad) + 1)}
+
+
+def test_exported_files_stay_small(spark, scratch, monkeypatch):
+    """A file is read by one task, so its size must not follow the table's."""
+    monkeypatch.setattr(files, "CSV_ROWS_PER_FILE", 100)
+    reviews = spark.range(950).selectExpr("id", "concat('line', char(10), id) as text", "array(array('a')) as categories").coalesce(1)
+    path = files.export_reviews_csv(reviews, f"{scratch}/csv")
+    back = files.read_reviews_csv(spark, path, reviews.schema)
+    per_file = back.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert tuple(per_file) == (100, 950)
