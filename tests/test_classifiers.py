@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlab.operators.classify import fit_logistic, term_presence
 from reviewlab.operators.embedding_bag import fit_embedding_bag
 from reviewlab.plans import classify
 
@@ -51,3 +52,14 @@ def test_category_job_appends_predictions_under_one_header(spark, sf01, scratch)
     reviews = spark.read.parquet(f"{sf01}/train_reviews.parquet")
     largest = reviews.groupBy("categoryID").count().agg(F.max("count")).first()[0] / reviews.count()
     assert len(metrics) == 2 and all(m.accuracy > largest - 0.05 for m in metrics)
+
+
+def test_gradients_do_not_follow_the_number_of_partitions(spark):
+    texts = spark.createDataFrame([([f"w{i % 7}", f"w{i % 2}x"], i % 2) for i in range(400)], "tokens array<string>, label int").repartition(40)
+    spark.sparkContext.setJobGroup("gradients", "fitting")
+    fit_logistic(texts, term_presence("tokens", slots=64), max_iter=3)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("gradients") for s in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [s.numTasks for s in stages if s and "RDDLossFunction" in s.name]
+    assert tasks and max(tasks) <= spark.sparkContext.defaultParallelism
